@@ -140,3 +140,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
+
+
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a declared schema, without a session; types as Spark's simple names."""
+    out = []
+    for item in SCHEMAS[name].split(", "):
+        col, typ = item.rsplit(" ", 1)
+        out.append((col, {"BIGINT": "bigint", "INT": "int", "DOUBLE": "double", "STRING": "string",
+                          "TIMESTAMP": "timestamp"}.get(typ, typ.lower())))
+    return out
