@@ -204,9 +204,9 @@ def percent_histogram(df: DataFrame, x: str, bins: int = 20, width: float | None
     hue_col = F.col(quote(hue)).cast("string") if hue else F.lit(None).cast("string")
     inrange = rows.where((v >= F.lit(lo)) & (v <= F.lit(hi))).select(hue_col.alias("hue"), b.alias("bin"))
     counts = inrange.groupBy("hue", "bin").agg(F.count(F.lit(1)).alias("rows"))
-    per_hue = counts.groupBy("hue").agg(F.sum("rows").alias("_h"))
-    return (counts.join(per_hue, on=counts["hue"].eqNullSafe(per_hue["hue"]))
-            .select(counts["hue"], "bin",
+    per_hue = counts.groupBy(F.col("hue").alias("_hk")).agg(F.sum("rows").alias("_h"))
+    return (counts.join(per_hue, on=F.col("hue").eqNullSafe(F.col("_hk")))
+            .select("hue", "bin",
                     (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_lo"),
                     (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("bin_hi"),
                     F.col("rows").cast("bigint"), (100.0 * F.col("rows") / F.col("_h")).alias("pct")))
@@ -223,12 +223,13 @@ def box_stats(df: DataFrame, x: str, hue: str | None = None) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    joined = rows.join(q, on=rows["hue"].eqNullSafe(q["hue"])).drop(q["hue"])
-    whisk = joined.groupBy(rows["hue"]).agg(
+    qk = q.withColumnRenamed("hue", "_hk")
+    joined = rows.join(qk, on=F.col("hue").eqNullSafe(F.col("_hk")))
+    whisk = joined.groupBy(F.col("hue").alias("_hw")).agg(
         F.min(F.when(F.col("x") >= lo, F.col("x"))).alias("whisker_lo"),
         F.max(F.when(F.col("x") <= hi, F.col("x"))).alias("whisker_hi"),
         count_true((F.col("x") < lo) | (F.col("x") > hi)).alias("outliers"))
-    return (q.join(whisk, on=q["hue"].eqNullSafe(whisk["hue"])).drop(whisk["hue"])
+    return (q.join(whisk, on=F.col("hue").eqNullSafe(F.col("_hw")))
             .select("hue", F.col("n").cast("bigint"), "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi",
                     F.col("outliers").cast("bigint")))
 
