@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "tessera.output.dir"
+OUTPUT_CONF = "spark.tessera.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
@@ -55,6 +55,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for written tables: ``tessera.output.dir`` if set, else under the checkpoint folder."""
+    """Folder for written tables: ``spark.tessera.output.dir`` if set, else under the checkpoint folder."""
     base = spark.conf.get(OUTPUT_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/tessera-output"
     return "/".join([base.rstrip("/"), *parts])

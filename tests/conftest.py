@@ -18,7 +18,7 @@ def data_root() -> str:
 def spark():
     out = tempfile.mkdtemp(prefix="tessera-test-")
     s = build_session(master="local[4]", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": out + "/ckpt", "tessera.output.dir": out + "/out"})
+                      extra={"spark.checkpoint.dir": out + "/ckpt", "spark.tessera.output.dir": out + "/out"})
     yield s
     s.stop()
 
