@@ -126,3 +126,13 @@ def not_in_keep_null(c: str | Column, values: Sequence) -> Column:
 
 def clean_level_name(level: str) -> str:
     return str(level).replace(" ", "_")
+
+
+def unit_hash(cols: Sequence[str | Column], seed: int) -> Column:
+    """A seeded hash of the given columns mapped to [0, 1).
+
+    Deterministic per row content, so the same seed selects the same rows on
+    any partitioning, and exact copies are selected together.
+    """
+    h = F.xxhash64(F.lit(int(seed)), *[col(c) for c in cols])
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

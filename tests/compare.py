@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a DuckDB result."""
 
+import datetime
 import math
 
 import numpy as np
@@ -19,6 +20,12 @@ def _norm(v):
         return None if np.isnan(v) else float(v)
     if v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime(v.year, v.month, v.day)
     return v
 
 
