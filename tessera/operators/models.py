@@ -33,7 +33,7 @@ CLASSIFIERS = {
                                                         minInstancesPerNode=kw.get("minInstancesPerNode", 1)),
     "forest": lambda seed, **kw: C.RandomForestClassifier(numTrees=kw.get("numTrees", 100), maxDepth=kw.get("maxDepth", 6),
                                                           seed=seed),
-    "gbt": lambda seed, **kw: C.GBTClassifier(maxIter=kw.get("maxIter", 50), maxDepth=kw.get("maxDepth", 3),
+    "gbt": lambda seed, **kw: C.GBTClassifier(maxIter=kw.get("maxIter", 20), maxDepth=kw.get("maxDepth", 3),
                                               stepSize=kw.get("stepSize", 0.1), seed=seed),
     "multinomial": lambda seed, **kw: C.LogisticRegression(family="multinomial", maxIter=kw.get("maxIter", 100),
                                                            regParam=kw.get("regParam", 0.0)),
@@ -80,10 +80,11 @@ def fit_estimator(kind: str, rows: DataFrame, label: str, weight: str | None = N
 def score_column(kind: str) -> F.Column:
     """The model's score: probability of class 1, the SVM margin, or the regression prediction."""
     if kind == "linear_svm":
-        return vector_to_array("rawPrediction")[1]
+        return F.coalesce(F.get(vector_to_array("rawPrediction"), 1), F.lit(0.0))
     if kind in REGRESSORS:
         return F.col("prediction")
-    return vector_to_array("probability")[1]
+    # a model that saw only class 0 has a one-entry probability vector: class 1 then has probability 0
+    return F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
 
 
 @dataclass

@@ -160,7 +160,8 @@ class FeatureMatrixModel:
 def fit_feature_matrix(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                        fill_text: str = "Missing") -> FeatureMatrixModel:
     """Fit on training rows: medians, then moments of the median-filled values, then sorted levels."""
-    medians = fit_medians(train, numeric)
+    # a column with no value in the training rows is filled with 0 and so becomes a constant (z = 0)
+    medians = {c: (0.0 if m is None else m) for c, m in fit_medians(train, numeric).items()}
     filled = train.select(*[F.coalesce(F.col(quote(c)).cast("double"), F.lit(medians[c])).alias(c) for c in numeric],
                           *[F.coalesce(F.col(quote(c)).cast("string"), F.lit(fill_text)).alias(c)
                             for c in categorical])

@@ -222,3 +222,14 @@ SELECT a.SK_ID_CURR, a.TARGET,
   pf.active_annuity_sum AS active_annuity_sum_prev, pf.active_credit_sum
 FROM applications a LEFT JOIN bf USING (SK_ID_CURR) LEFT JOIN pf USING (SK_ID_CURR)
 """
+
+
+def feature_table_csv_export(spark: SparkSession, base_dir: str, single_file: bool = False) -> DataFrame:
+    """The applicant feature table as CSV (header, no index, null as empty), read back with its schema."""
+    from tessera.plans.store import table_location
+
+    table = applicant_feature_table(spark, base_dir)
+    path = table_location(spark, "feature_table_csv", base_dir)
+    out = table.coalesce(1) if single_file else table
+    out.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+    return spark.read.schema(table.schema).option("header", True).csv(path)

@@ -437,3 +437,81 @@ def bayes_search(spark: SparkSession, base_dir: str, trials: int = 8, seed: int
     best = max(log, key=lambda r: r[2])
     return spark.createDataFrame([(t, json.dumps({"regParam": 10 ** x}), s, t == best[0]) for t, x, s in log],
                                  "trial int, params string, score double, best boolean")
+
+
+def _default_risk(spark: SparkSession, base_dir: str, cohort: str, numeric, text, name: str, threshold_fixed: float):
+    """Train on one cohort: CV leaderboard of candidates, soft vote of the two best, F1 threshold on validation."""
+    key = (spark.sparkContext.applicationId, base_dir, name)
+    path = table_location(spark, f"models/{name}", base_dir)
+    rows_all = request_feature_rows(spark, base_dir)
+    rows = rows_all.where((F.col("cohort") == cohort) & F.col("TARGET").isNotNull())
+    parts = materialize(spark, f"model_inputs/{name}_parts", base_dir, lambda: _split(rows, "TARGET", ["SK_ID_CURR"]))
+    if key not in _TRAINED:
+        train = _with_weights(parts.where(F.col("part") == "train"), "TARGET")
+        board = []
+        for kind in ("logistic", "forest", "gbt"):
+            sc = [v for v in _cv_scores(kind, train, numeric, text, "TARGET", "SK_ID_CURR", weight="balanced_weight")
+                  if v is not None]
+            mean = sum(sc) / len(sc) if sc else float("nan")
+            std = (sum((x - mean) ** 2 for x in sc) / len(sc)) ** 0.5 if sc else float("nan")
+            board.append((kind, "roc_auc", mean, std, len(sc)))
+        _record(spark, f"{name}/leaderboard", base_dir, board,
+                "model string, metric string, mean double, std double, folds int")
+        ranked = sorted(board, key=lambda r: -(r[2] if r[2] == r[2] else -1.0))
+        members = [train_scoring_model(k, train, numeric, text, "TARGET", weight="balanced_weight")
+                   for k, *_ in ranked[:2]]
+        ens = Ensemble(members, threshold_fixed)
+        val = ens.score(parts.where(F.col("part") == "validation"), ["SK_ID_CURR", "TARGET"])
+        sweep = metrics.threshold_sweep(val.select(F.col("TARGET").alias("label"), F.col("score").alias("probability")))
+        side_output(spark, f"{name}/threshold_sweep", base_dir, sweep)
+        ens.threshold = sweep.first().best_threshold
+        ens.save(spark, path)
+        _TRAINED[key] = True
+    ens = Ensemble.load(spark, path)
+    test = parts.where(F.col("part") == "test")
+    s = ens.score(test, ["SK_ID_CURR", "TARGET"])
+    return s.select("SK_ID_CURR", "TARGET", F.col("score").alias("probability"),
+                    (F.col("score") > F.lit(ens.threshold)).cast("int").alias("predicted"))
+
+
+_TRAINED: dict = {}
+
+
+def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment-difficulty model for applicants with full credit history; saved with its threshold."""
+    return _default_risk(spark, base_dir, "all", PREDICT_NUMERIC, [], "default_risk", HISTORY_THRESHOLD)
+
+
+def default_risk_model_app_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment-difficulty model for applicants without credit history, from application fields only."""
+    return _default_risk(spark, base_dir, "none", APP_ONLY_NUMERIC, APP_ONLY_TEXT, "default_risk_app_only",
+                         APP_ONLY_THRESHOLD)
+
+
+def saved_default_models(spark: SparkSession, base_dir: str) -> tuple[Ensemble, Ensemble]:
+    default_risk_model(spark, base_dir)
+    default_risk_model_app_only(spark, base_dir)
+    return (Ensemble.load(spark, table_location(spark, "models/default_risk", base_dir)),
+            Ensemble.load(spark, table_location(spark, "models/default_risk_app_only", base_dir)))
+
+
+def label_payment_issue(score: F.Column, threshold: float) -> tuple[F.Column, F.Column]:
+    prob = F.bround(score, 3)
+    return prob, F.when(prob > F.lit(threshold), F.lit("Payment Issues")).otherwise(F.lit("No Payment Issues"))
+
+
+def default_risk_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unlabelled applicants scored by the saved models (no-history cohort by the application-only one)."""
+    history, app_only = saved_default_models(spark, base_dir)
+    rows = request_feature_rows(spark, base_dir).where(F.col("TARGET").isNull())
+    out = None
+    for model, name, threshold, cond in ((history, "default_risk_model", HISTORY_THRESHOLD, F.col("cohort") != "none"),
+                                         (app_only, "default_risk_model_app_only", APP_ONLY_THRESHOLD,
+                                          F.col("cohort") == "none")):
+        s = model.score(rows.where(cond), ["SK_ID_CURR"])
+        prob, label = label_payment_issue(F.col("score"), threshold)
+        s = s.select("SK_ID_CURR", F.lit(name).alias("model"), prob.alias("payment_issue_probability"),
+                     F.lit(threshold).alias("best_threshold"), label.alias("result_for_threshold"))
+        out = s if out is None else out.unionByName(s)
+    side_output(spark, "default_risk_batch_scoring/scored", base_dir, out)
+    return out
