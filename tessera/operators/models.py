@@ -243,7 +243,14 @@ def ridge_solve(s: dict, alpha: float, subset: Sequence[int] | None = None) -> t
     my = s["sy"] / n
     sxx = s["xtx"][np.ix_(idx, idx)] - n * np.outer(mx, mx)
     sxy = s["xty"][idx] - n * mx * my
-    beta = np.linalg.solve(sxx + alpha * np.eye(len(idx)), sxy) if len(idx) else np.zeros(0)
+    if not len(idx):
+        return np.zeros(0), my
+    a = sxx + alpha * np.eye(len(idx))
+    try:
+        beta = np.linalg.solve(a, sxy)
+    except np.linalg.LinAlgError:
+        # collinear or constant columns: the minimum-norm least-squares solution
+        beta = np.linalg.lstsq(a, sxy, rcond=None)[0]
     return beta, my - mx @ beta
 
 
