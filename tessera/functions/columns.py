@@ -128,11 +128,13 @@ def clean_level_name(level: str) -> str:
     return str(level).replace(" ", "_")
 
 
-def unit_hash(cols: Sequence[str | Column], seed: int) -> Column:
+def unit_hash(cols: Sequence[str | Column], seed: int, purpose: str = "") -> Column:
     """A seeded hash of the given columns mapped to [0, 1).
 
     Deterministic per row content, so the same seed selects the same rows on
-    any partitioning, and exact copies are selected together.
+    any partitioning, and exact copies are selected together. ``purpose``
+    separates uses of one seed (a split and a sample drawn with the same seed
+    must not select correlated rows).
     """
-    h = F.xxhash64(F.lit(int(seed)), *[col(c) for c in cols])
+    h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[col(c) for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

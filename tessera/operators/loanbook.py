@@ -76,7 +76,7 @@ def acceptance_union(accepted_raw: DataFrame, rejected_clean: DataFrame) -> Data
 
 def hash_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction`` by a seeded hash of its values."""
-    return df.where(unit_hash(df.columns, seed) < F.lit(float(fraction)))
+    return df.where(unit_hash(df.columns, seed, "fraction") < F.lit(float(fraction)))
 
 
 def loan_status_rows(clean: DataFrame) -> DataFrame:

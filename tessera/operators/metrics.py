@@ -189,3 +189,13 @@ def residual_bins(preds: DataFrame, actual: str = "actual", pred: str = "predict
     return per.select("bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_lo"),
                       (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("bin_hi"), F.col("rows").cast("bigint"),
                       "mean_residual", "std_residual", F.lit(overall).alias("overall_mean"))
+
+
+def grouped_roc_auc(preds: DataFrame, groups: list[str], label: str = "label", prob: str = "probability") -> DataFrame:
+    """ROC AUC per group by the rank-sum rule (ties count one half), from per-(group, score) counts."""
+    s = preds.groupBy(*groups, F.col(prob).alias("_s")).agg(
+        F.count(F.when(F.col(label) == 1, F.lit(1))).alias("_p"), F.count(F.when(F.col(label) != 1, F.lit(1))).alias("_n"))
+    below = Window.partitionBy(*groups).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("_nb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    return s.groupBy(*groups).agg(
+        (F.sum(F.col("_p") * (F.col("_nb") + F.col("_n") / 2.0)) / (F.sum("_p") * F.sum("_n"))).alias("roc_auc"))

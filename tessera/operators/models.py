@@ -154,7 +154,7 @@ def poisson_weight(cols: Sequence[str], seed: int, lam: float = 1.0) -> F.Column
 
     from tessera.functions.columns import unit_hash
 
-    u = unit_hash(list(cols), seed)
+    u = unit_hash(list(cols), seed, "bootstrap")
     cdf, p, expr = 0.0, exp(-lam), None
     for k in range(0, 30):
         cdf += p

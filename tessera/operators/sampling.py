@@ -29,7 +29,7 @@ def key_hash_sample(df: DataFrame, n: int, seed: int, key: Sequence[str] | None
     if total == 0 or n >= total:
         return df
     cols = list(key) if key else df.columns
-    return df.where(unit_hash(cols, seed) < F.lit(n / total))
+    return df.where(unit_hash(cols, seed, "sample") < F.lit(n / total))
 
 
 def _bucket_count(rows: int) -> int:
@@ -37,11 +37,11 @@ def _bucket_count(rows: int) -> int:
 
 
 def hash_ranks(df: DataFrame, groups: Sequence[str], key: Sequence[str], seed: int,
-               rank_col: str = "_rank", size_col: str = "_size") -> DataFrame:
+               rank_col: str = "_rank", size_col: str = "_size", purpose: str = "rank") -> DataFrame:
     """Adds the 1-based rank of each row within its group in (hash, key) order, and the group size."""
     rows = df.count()
     buckets = _bucket_count(rows)
-    u = unit_hash(list(key), seed)
+    u = unit_hash(list(key), seed, purpose)
     staged = df.withColumn("_u", u).withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1))
                                               .cast("int"))
     counts = staged.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_bn"))
@@ -81,7 +81,7 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], seed: int =
     if not groups:
         rows = rows.withColumn("_all", F.lit(1))
         groups = ["_all"]
-    ranked = hash_ranks(rows, groups, key, seed)
+    ranked = hash_ranks(rows, groups, key, seed, purpose="split")
     m = F.col("_size")
     n_test = F.ceil(m * F.lit(test_share))
     n_val = F.ceil((m - n_test) * F.lit(validation_share))
@@ -98,7 +98,7 @@ def fold_assignment(df: DataFrame, label: str, key: str, k: int = 5, repeats: in
     groups = ["repeat", label] if stratified else ["repeat"]
     if shuffle:
         rows = rows.withColumn("_seed", F.col("repeat") * F.lit(7919) + F.lit(seed))
-        ranked = hash_ranks(rows, groups, [key, "_seed"], seed)
+        ranked = hash_ranks(rows, groups, [key, "_seed"], seed, purpose="fold")
         fold = F.pmod(F.col("_rank") - 1, F.lit(k))
     else:
         ranked = key_ranks(rows, groups, key)
