@@ -515,3 +515,25 @@ def default_risk_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         out = s if out is None else out.unionByName(s)
     side_output(spark, "default_risk_batch_scoring/scored", base_dir, out)
     return out
+
+
+KNN_FEATURES = ["amount_requested", "risk_score", "dti"]
+
+
+def nearest_neighbour_predict(spark: SparkSession, base_dir: str, k: int = 5, weights: str = "uniform",
+                              metric: str = "euclidean", seed: int = SEED) -> DataFrame:
+    """Declined-or-accepted vote of the k nearest training applications in standardised feature space."""
+    from tessera.operators import neighbours as NB
+
+    rows = acceptance_training_set(spark, base_dir).na.drop(subset=KNN_FEATURES)
+    rows = rows.withColumn("row_id", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
+    parts = _split(rows, "rejected", ["row_id"], validation=0.0)
+    train, test = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test")
+    train_z, test_z = NB.standardise_on(train, test, KNN_FEATURES)
+    t = train_z.select(F.col("row_id").alias("tid"), F.col("rejected").cast("double").alias("y"),
+                       F.col("row_id").alias("tie"), *KNN_FEATURES)
+    q = test_z.select(F.col("row_id").alias("qid"), *KNN_FEATURES)
+    pred = NB.knn_predict(NB.knn_neighbours(q, t, KNN_FEATURES, k, metric), weights)
+    return test.select(F.col("row_id"), F.col("rejected").cast("double").alias("actual")).join(
+        pred.withColumnRenamed("qid", "row_id"), on="row_id", how="left").select(
+        "row_id", "actual", F.col("predicted").cast("double"))

@@ -12,6 +12,7 @@ candidate models at once.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 import pandas as pd
@@ -438,3 +439,77 @@ def interest_rate_components_model(spark: SparkSession, base_dir: str, folds: in
         mean = sum(scores) / len(scores)
         out.append((variant, float(mean), float((sum((x - mean) ** 2 for x in scores) / len(scores)) ** 0.5), width))
     return spark.createDataFrame(out, "variant string, cv_r2_mean double, cv_r2_std double, n_features int")
+
+
+def match_outcome_mnlogit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multinomial logit of the home result ('Draw' base) on standardised match features: likelihood
+    statistics and Wald p-values of the first equation ('Loss').
+
+    The maximum-likelihood fit is MLlib's (unpenalised, on already standardised
+    features); the information matrix is summed per partition with NumPy and
+    reduced by entry, so only a 2(k+1)-square matrix reaches the driver.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    from tessera.functions import dist
+    from tessera.operators.models import fit_estimator
+
+    schema = ("term string, p_value double, n bigint, llf double, llnull double, llr double, llr_p_value double, "
+              "pseudo_r2 double, aic double, n_significant int")
+    table = match_feature_table(spark, base_dir)
+    rows = table.na.drop(subset=[*MATCH_FEATURES, "home_result"])
+    rows_z, kept = _standardised(rows, MATCH_FEATURES)
+    classes = ["Draw", "Loss", "Win"]
+    rows_z = rows_z.withColumn("y", F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("home_result")) - 1)
+    counts = {r.y: r["count"] for r in rows_z.groupBy("y").count().collect()}
+    n = sum(counts.values())
+    k = len(kept)
+    if n <= 2 * (k + 1) or len(counts) < 3:
+        return spark.createDataFrame([], schema)
+    model = fit_estimator("multinomial", rows_z.withColumn("fv", array_to_vector("features")), "y", maxIter=200)
+    coef = model.coefficientMatrix.toArray()
+    icpt = model.interceptVector.toArray()
+    full = np.hstack([icpt[:, None], coef])
+    theta = full[1:] - full[0]
+
+    def info(batches):
+        acc, ll = np.zeros((2 * (k + 1), 2 * (k + 1))), 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([np.ones((len(pdf), 1)), np.stack(pdf["features"].to_numpy())])
+            eta = np.hstack([np.zeros((len(pdf), 1)), x @ theta.T])
+            eta -= eta.max(1, keepdims=True)
+            prob = np.exp(eta) / np.exp(eta).sum(1, keepdims=True)
+            y = pdf["y"].to_numpy(int)
+            ll += float(np.log(prob[np.arange(len(y)), y]).sum())
+            q = prob[:, 1:]
+            m = k + 1
+            for a in range(2):
+                for b in range(2):
+                    w = q[:, a] * ((1.0 if a == b else 0.0) - q[:, b])
+                    acc[a * m:(a + 1) * m, b * m:(b + 1) * m] += (x * w[:, None]).T @ x
+        ii, jj = np.meshgrid(np.arange(acc.shape[0]), np.arange(acc.shape[1]), indexing="ij")
+        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "v": acc.ravel(), "ll": ll})
+
+    got = rows_z.select("features", "y").mapInPandas(info, "i long, j long, v double, ll double").groupBy("i", "j") \
+        .agg(F.sum("v").alias("v"), F.sum("ll").alias("ll")).collect()
+    size = 2 * (k + 1)
+    mat = np.zeros((size, size))
+    llf = 0.0
+    for r in got:
+        mat[r.i, r.j] = r.v
+        if r.i == 0 and r.j == 0:
+            llf = r.ll
+    cov = np.linalg.pinv(mat)
+    se = np.sqrt(np.clip(np.diag(cov)[: k + 1], 0, None))
+    z = theta[0] / np.where(se > 0, se, np.nan)
+    pvals = [dist.normal_two_sided_p(float(v)) if np.isfinite(v) else None for v in z]
+    llnull = float(sum(c * math.log(c / n) for c in counts.values()))
+    llr = 2 * (llf - llnull)
+    llr_p = dist.chi2_sf(llr, 2 * k)
+    aic = -2 * llf + 2 * 2 * (k + 1)
+    terms = ["const", *kept]
+    n_sig = sum(1 for pv in pvals if pv is not None and pv < 0.05)
+    return spark.createDataFrame([(t, pv, n, llf, llnull, llr, llr_p, 1 - llf / llnull, aic, n_sig)
+                                  for t, pv in zip(terms, pvals)], schema)
