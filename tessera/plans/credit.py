@@ -68,10 +68,18 @@ def previous_applicant_features(spark: SparkSession, base_dir: str) -> DataFrame
                        lambda: rollup.previous_applicant_features(t.previous_application, pos, cc, inst))
 
 
+def concurrently(tasks):
+    """Run independent Spark actions from a few driver threads, so small jobs share the executors."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def input_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null and repeated-row profile of the seven lender tables, one row per (table, column)."""
     t = Tables(spark, base_dir)
-    frames = [profile.table_profile(t[name], name) for name in HISTORY_TABLES]
+    frames = concurrently([lambda name=name: profile.table_profile(t[name], name) for name in HISTORY_TABLES])
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -89,6 +97,9 @@ def applicant_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         side_output(spark, "input_profiles", base_dir, input_profiles(spark, base_dir))
+        concurrently([lambda f=f: f(spark, base_dir) for f in (
+            bureau_balance_credit_summary, pos_cash_credit_summary, credit_card_credit_summary,
+            installment_payment_behaviour)])
         return rollup.applicant_table(t.applications, bureau_applicant_features(spark, base_dir),
                                       previous_applicant_features(spark, base_dir))
 
