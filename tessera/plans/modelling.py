@@ -349,8 +349,8 @@ def cv_leaderboard(spark: SparkSession, base_dir: str, models=LEADERBOARD_MODELS
 
 
 SEARCH_GRIDS = {
-    "logistic": {"regParam": [0.0, 0.01, 0.1], "elasticNetParam": [0.0, 0.5]},
-    "forest": {"numTrees": [20, 50], "maxDepth": [4, 6]},
+    "logistic": {"regParam": [0.0, 0.01, 0.1], "elasticNetParam": [0.0]},
+    "forest": {"numTrees": [30], "maxDepth": [4, 6]},
 }
 
 
@@ -368,7 +368,7 @@ def _trial_score(rows: DataFrame, kind: str, params: dict, folds: int = 5) -> fl
     return sum(sc) / len(sc) if sc else float("nan")
 
 
-def hyper_search(spark: SparkSession, base_dir: str, methods=("grid", "random"), n_iter: int = 3,
+def hyper_search(spark: SparkSession, base_dir: str, methods=("grid", "random"), n_iter: int = 2,
                  seed: int = SEED) -> DataFrame:
     """Grid and random search by cross-validated ROC AUC; full trial log written."""
     rows = applicant_model_rows(spark, base_dir).where(F.col("part") == "train").drop("part")
