@@ -252,3 +252,14 @@ SELECT threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, tp / P AS
   tp / (tp + fp) AS precision, tp / P AS recall, auc AS roc_auc, ap AS average_precision FROM c, t, a
 UNION ALL SELECT NULL, 0, 0, 0.0, 0.0, 1.0, 0.0, auc, ap FROM a
 """
+
+
+KNN_IMPUTE = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_BIRTH"]
+
+
+def nearest_neighbour_impute(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Missing external scores and annuities filled with the mean of the 3 nearest applicants that have them."""
+    from tessera.operators.neighbours import impute_nearest
+
+    apps = Tables(spark, base_dir).applications.select("SK_ID_CURR", *[F.col(c).cast("double") for c in KNN_IMPUTE])
+    return impute_nearest(apps, "SK_ID_CURR", KNN_IMPUTE, block="AMT_CREDIT", k=k)

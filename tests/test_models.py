@@ -116,3 +116,35 @@ def test_early_stop_rounds_follow_the_rule(spark, sf001):
     best = rows[0].best_round
     assert min(rows, key=lambda r: r.holdout_loss).round == best
     assert max(r.round for r in rows) <= best + 5
+
+
+def test_nearest_impute_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(150):
+        v = [float(x) for x in rng.normal(size=3)]
+        v[0] = float(rng.normal() * 10)
+        for j in (1, 2):
+            if rng.random() < 0.3:
+                v[j] = None
+        rows.append((i, *v))
+    df = spark.createDataFrame(rows, "k long, a double, b double, c double")
+    got = {r.k: r for r in NB.impute_nearest(df, "k", ["a", "b", "c"], block="a").collect()}
+
+    def dist(u, v):
+        both = [(x, y) for x, y in zip(u, v) if x is not None and y is not None]
+        if not both:
+            return math.inf
+        return math.sqrt(3 / len(both) * sum((x - y) ** 2 for x, y in both))
+
+    exact = total = 0
+    for r in rows:
+        for j, name in ((2, "b"), (3, "c")):
+            if r[j] is not None:
+                assert got[r[0]][name] == r[j]
+                continue
+            donors = sorted((dist(r[1:], d[1:]), d[0], d[j]) for d in rows if d[j] is not None)[:3]
+            want = sum(x[2] for x in donors) / len(donors)
+            total += 1
+            exact += math.isclose(got[r[0]][name], want, rel_tol=1e-9)
+    assert exact >= 0.95 * total
