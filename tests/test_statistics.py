@@ -101,3 +101,11 @@ def test_high_vif_rounds_and_final_set(spark, sf001):
                                   "select_k_best", "feature_clusters"])
 def test_statistics_jobs_run(spark, sf001, name):
     assert getattr(st, name)(spark, sf001).columns
+
+
+def test_spearman_on_table_columns_matches_pandas(spark, sf001):
+    apps = spark.read.parquet(sf001 + "/applications.parquet")
+    got = stats.correlation_table(apps, ["AMT_GOODS_PRICE", "CNT_CHILDREN"], "spearman").first()
+    pdf = apps.select("AMT_GOODS_PRICE", "CNT_CHILDREN").toPandas().dropna()
+    want = pdf["AMT_GOODS_PRICE"].rank().corr(pdf["CNT_CHILDREN"].rank())
+    assert got.n == len(pdf) and math.isclose(got.r, want, rel_tol=1e-9)
