@@ -161,13 +161,16 @@ def regression_metrics(preds: DataFrame, actual: str = "actual", pred: str = "pr
     e = F.col(actual) - F.col(pred)
     row = preds.agg(F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.var_pop(F.col(actual)).alias("va"),
                     F.var_pop(e).alias("ve"), F.avg(F.abs(e)).alias("mae"),
-                    F.percentile(F.abs(e), F.lit(0.5)).alias("medae"), F.avg(e * e).alias("mse")).first()
+                    F.avg(e * e).alias("mse")).first()
+    from tessera.operators.quantiles import exact_quantiles
+
+    medae = exact_quantiles(preds.select(F.abs(e).alias("_ae")), ["_ae"], [0.5])[(None, "_ae")][0]
     n = row["n"]
     sst = row["va"] * n if row["va"] is not None else None
     values = {
         "r2": 1 - row["sse"] / sst if sst else None,
         "explained_variance": 1 - row["ve"] / row["va"] if row["va"] else None,
-        "mae": row["mae"], "median_ae": row["medae"], "mse": row["mse"],
+        "mae": row["mae"], "median_ae": medae, "mse": row["mse"],
         "rmse": row["mse"] ** 0.5 if row["mse"] is not None else None,
     }
     return preds.sparkSession.createDataFrame([(k, v, n) for k, v in values.items()],

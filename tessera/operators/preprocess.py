@@ -20,11 +20,12 @@ from tessera.operators.profile import quote
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for even counts) over non-null values."""
+    from tessera.operators.quantiles import exact_quantiles
+
     if not columns:
         return {}
-    row = df.agg(*[F.percentile(F.col(quote(c)).cast("double"), F.lit(0.5)).alias(f"m{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+    q = exact_quantiles(df, columns, [0.5])
+    return {c: q[(None, c)][0] for c in columns}
 
 
 def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:

@@ -89,7 +89,7 @@ def repeated_row_audit(df: DataFrame) -> DataFrame:
             .withColumn("repeated_pct", F.lit(pct).cast("double")))
 
 
-def _describe(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
+def _describe(df: DataFrame, columns: Sequence[str], quartiles=None) -> DataFrame:
     spark = df.sparkSession
     schema = ("column_name string, count bigint, mean double, std double, min double, p25 double, "
               "p50 double, p75 double, max double")
@@ -99,11 +99,18 @@ def _describe(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     for i, c in enumerate(columns):
         x = F.col(quote(c)).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), quartiles(x).alias(f"q{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if quartiles is not None:
+            aggs.append(quartiles(x).alias(f"q{i}"))
     row = df.agg(*aggs).first()
+    exact = None
+    if quartiles is None:
+        from tessera.operators.quantiles import exact_quantiles
+
+        exact = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     data = []
     for i, c in enumerate(columns):
-        q = row[f"q{i}"] or [None, None, None]
+        q = (exact[(None, c)] if exact is not None else row[f"q{i}"]) or [None, None, None]
         n = row[f"c{i}"]
         data.append((c, n, row[f"m{i}"], row[f"s{i}"] if n >= 2 else None, row[f"lo{i}"],
                      q[0], q[1], q[2], row[f"hi{i}"]))
@@ -113,7 +120,7 @@ def _describe(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
 def numeric_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation), max per numeric column."""
     columns = list(columns) if columns is not None else numeric_columns(df)
-    return _describe(df, columns, lambda x: F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+    return _describe(df, columns)
 
 
 def approx_numeric_describe(df: DataFrame, columns: Sequence[str] | None = None,
@@ -215,11 +222,14 @@ def percent_histogram(df: DataFrame, x: str, bins: int = 20, width: float | None
 def box_stats(df: DataFrame, x: str, hue: str | None = None) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per hue level (null hue is its own group)."""
     hue_col = F.col(quote(hue)).cast("string") if hue else F.lit(None).cast("string")
+    from tessera.operators.quantiles import exact_quantiles
+
     rows = df.where(F.col(quote(x)).isNotNull()).select(hue_col.alias("hue"), F.col(quote(x)).cast("double").alias("x"))
-    q = rows.groupBy("hue").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select("hue", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    counts = {r.hue: r["count"] for r in rows.groupBy("hue").count().collect()}
+    quart = exact_quantiles(rows, ["x"], [0.25, 0.5, 0.75], group="hue")
+    # one row per hue level
+    q = df.sparkSession.createDataFrame([(h, n, *quart[(h, "x")]) for h, n in counts.items()],
+                                        "hue string, n bigint, q1 double, median double, q3 double")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
@@ -254,9 +264,11 @@ def normal_qq_table(df: DataFrame, x: str, points: int = 100) -> DataFrame:
     from tessera.functions.dist import normal_quantile
 
     spark = df.sparkSession
+    from tessera.operators.quantiles import exact_quantiles
+
     ps = [(i - 0.5) / points for i in range(1, points + 1)]
-    sample = df.where(F.col(quote(x)).isNotNull()).agg(
-        F.percentile(F.col(quote(x)).cast("double"), F.array(*[F.lit(p) for p in ps]))).first()[0]
+    sample = exact_quantiles(df, [x], ps)[(None, x)]
+    sample = None if sample[0] is None else sample
     schema = "i int, p double, normal_q double, sample_q double, slope double, intercept double"
     if sample is None:
         return spark.createDataFrame([], schema)
