@@ -113,7 +113,7 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 
     ``measured`` is read twice, so pass a settled table.
     """
-    hosts = host_rates(measured, host)
+    hosts = settle(host_rates(measured, host), "host-rates")
     doubted = F.col("failure_rate") >= DOUBT_FROM
     judged = measured.join(hosts, F.col("doc")[host].eqNullSafe(F.col("host")), "left")
     return judged.withColumn("base_failed", plainly_bad()).withColumn(

@@ -28,9 +28,10 @@ def shared_path(spark: SparkSession, name: str) -> str:
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and return it read back.
 
-    Used where a costly result is read more than once, or where a later step
-    relies on rows staying in the partitions they were first given. A lost
-    executor then costs a reread, not a recomputation.
+    For a costly result that is read more than once. A lost executor then
+    costs a reread, not a recomputation. Spark also knows a written table's size
+    when it plans a join: it broadcasts one below its threshold and shuffles a
+    larger one.
     """
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -40,3 +41,7 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 def words_of(text: Column) -> Column:
     """The words of a text in order; no text has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), lambda w: w != "")
+
+
+def count_words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
