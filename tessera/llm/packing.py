@@ -14,10 +14,13 @@ import math
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: A piece costs its length times (1 + length / this).
 ATTENTION_SPAN = 2048
+#: Texts of about so many bytes are encoded together.
+STEP_BYTES = 6 << 20
 #: A group holds about so many tokens and pieces, at most.
 GROUP_TOKENS, GROUP_PIECES = 4_000_000, 20_000
 
@@ -62,22 +67,44 @@ class WordEncoder:
         self.ids.extend(found.ids)
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
         if len(self.place) > self.most_words or len(self.ids) > self.most_ids:
             self.forget()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        words = list(itertools.chain.from_iterable(words))
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         at = np.fromiter(map(self.place.get, words, itertools.repeat(-1)), np.int64, len(words))
         if len(new := np.flatnonzero(at < 0)):
-            new_words = [words[i] for i in new.tolist()]
-            self.learn(list(dict.fromkeys(new_words)))
-            at[new] = np.fromiter(map(self.place.__getitem__, new_words), np.int64, len(new))
+            self.learn([words[i] for i in new.tolist()])
+            at[new] = np.arange(len(self.place) - len(new), len(self.place))
+        at = at[coded.indices.to_numpy()]
         ends, ids = np.frombuffer(self.ends, np.int64), np.frombuffer(self.ids, np.uint32) if self.ids else np.empty(0, np.uint32)
         starts, sizes = ends[at], ends[at + 1] - ends[at]
-        total = np.cumsum(sizes)
-        flat = ids[np.repeat(starts - (total - sizes), sizes) + np.arange(total[-1])]
-        return np.split(flat, total[np.cumsum(counts) - 1][:-1])
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        words_before = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return ids[np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])], np.diff(total[words_before])
+
+
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> WordEncoder:
+    """One encoder per worker process, which later tasks find warm."""
+    return WordEncoder(path)
+
+
+def cut_pieces(keys: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+    """End every document and cut it into pieces."""
+    sizes = counts + 1
+    ends = np.cumsum(sizes)
+    whole = np.insert(ids, np.cumsum(counts), END_ID).astype("<u4")
+    pieces = -(-sizes // capacity)
+    doc = np.repeat(np.arange(len(sizes)), pieces)
+    start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
+    length = np.minimum(capacity, sizes[doc] - start)
+    bounds = np.append(ends[doc] - sizes[doc] + start, len(whole)).astype(np.int32) * 4
+    data = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(bounds), pa.py_buffer(whole)])
+    return pa.record_batch([keys.take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(sizes[doc]), data],
+                           ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -87,38 +114,41 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     before them and ``doc_tokens`` all its ids, with ``END_ID`` at the end. A null
     text has only that one.
     """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
-        for frame in frames:
-            for some in range(0, len(frame), 200):
-                names, texts = frame.iloc[some:some + 200, 0], frame.iloc[some:some + 200, 1]
-                rows = []
-                for name, ids in zip(names, encoder.encode([t if isinstance(t, str) else "" for t in texts])):
-                    ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
-                    rows += [(name, at, min(capacity, len(ids) - at), len(ids), ids[at:at + capacity].tobytes()) for at in range(0, len(ids), capacity)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(tokenizer)
+        for batch in batches:
+            texts = batch[1].fill_null("")
+            part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // STEP_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+            for low, high in itertools.pairwise(edges):
+                yield cut_pieces(batch[0].slice(low, high - low), *encoder.encode(texts.slice(low, high - low)), capacity)
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInPandas(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def place(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
-    """For pieces sorted from the longest down: the sequence of each, and its offset there."""
-    room = [(0.0, capacity, i) for i in range(max(1, math.ceil(lengths.sum() / capacity)))]
-    opened, sequence, offset = len(room), np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    """For pieces sorted from the longest down: the sequence of each, and its offset there.
+
+    A cheap sequence without room for a piece waits until the pieces are short enough for it.
+    """
+    ready = [(0.0, capacity, i) for i in range(max(1, math.ceil(lengths.sum() / capacity)))]
+    waiting: list[tuple[int, float, int]] = []
+    opened, sequence, offset = len(ready), np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     for k, length in enumerate(lengths.tolist()):
-        tight = []
-        while room and room[0][1] < length:
-            tight.append(heapq.heappop(room))
-        if room:
-            cost, left, i = heapq.heappop(room)
+        while waiting and -waiting[0][0] >= length:
+            left, cost, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (cost, -left, i))
+        while ready and ready[0][1] < length:
+            cost, left, i = heapq.heappop(ready)
+            heapq.heappush(waiting, (-left, cost, i))
+        if ready:
+            cost, left, i = heapq.heappop(ready)
         else:
             cost, left, i = 0.0, capacity, opened
             opened += 1
         sequence[k], offset[k] = i, capacity - left
         if left > length:
-            heapq.heappush(room, (cost + length * (1 + length / ATTENTION_SPAN), left - length, i))
-        for other in tight:
-            heapq.heappush(room, other)
+            heapq.heappush(ready, (cost + length * (1 + length / ATTENTION_SPAN), left - length, i))
     return sequence, offset
 
 
