@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +132,13 @@ def shared_shingles(signed: DataFrame) -> DataFrame:
     return shared.union(inner).join(sets, "group_id").select("shingle", "set_id", "size")
 
 
+def placed_texts(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of the sets in ``members``, partitioned by set so that comparing them only moves the pairs."""
+    partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = signed.where("text is not null").select("set_id", "text").repartition(partitions, "set_id")
+    return texts.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text"))
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` of sets whose similarity is at least 0.75."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,11 +198,12 @@ def grouped(docs: DataFrame) -> DataFrame:
     """
     signed = settle(signatures(docs), "signatures")
     members = settle(shared_shingles(signed), "shared-shingles")
-    texts = signed.where("text is not null").select("set_id", "text").join(members.select("set_id").distinct(), "set_id", "left_semi")
-    texts = settle(texts.groupBy("set_id").agg(F.first("text").alias("text")), "shared-texts")
+    texts = placed_texts(signed, members).persist(StorageLevel.DISK_ONLY)
+    texts.count()  # Spark knows how the texts are partitioned only once they are there.
     links = linked(pairs_with_one(members.withColumn("label", F.col("set_id")), F.lit(0)), texts)
     links = links.union(linked(pairs_with_one(labelled(members, links), F.xxhash64("shingle", "set_id")), texts))
     links = links.union(linked(remaining_pairs(labelled(members, links)), texts))
+    texts.unpersist()
     labels = settle(components(links), "set-components")
     rows = signed.select("doc_id", "text_hash", "n_shingles", "set_id")
     rows = rows.join(labels, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "set_id"))
