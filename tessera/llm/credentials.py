@@ -56,12 +56,14 @@ def cut_out(text: Column, number: int, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), found).otherwise(F.slice(found, 1, 0))
 
 
+def row_id(key: str, text: Column) -> Column:
+    return F.struct(F.col(key).alias("key"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"))
+
+
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` nested as ``doc`` with ``id`` (key and text hash) and all ``matches``."""
+    """Per document its ``id`` (key and text hash) and all ``matches``."""
     body = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(
-        F.struct("*").alias("doc"), F.struct(F.col(key).alias("key"), F.xxhash64(body).alias("hash")).alias("id"),
-        F.concat(*[cut_out(body, n, k) for n, k in enumerate(KINDS)]).alias("matches"))
+    return docs.select(row_id(key, F.col(text)).alias("id"), F.concat(*[cut_out(body, n, k) for n, k in enumerate(KINDS)]).alias("matches"))
 
 
 def parts(found: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def secret_spans(found: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document, as counts and as spans."""
-    found = settle(candidates(read_table(spark, folder, "documents", "doc_id", "text")).withColumn("doc", F.col("doc").dropFields("text")), "secret-candidates")
+    found = settle(candidates(read_table(spark, folder, "documents", "doc_id", "text")), "secret-candidates")
     spans = secret_spans(settle(parts(found), "secret-parts"))
     names = F.array(*[F.lit(k.name) for k in KINDS])
     strong = [n for n, k in enumerate(KINDS) if k.strong]
@@ -131,29 +133,35 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("of"), *map(count, range(len(KINDS))),
         listed(F.filter("all", lambda x: x["kind"].isin(strong))).alias("base"), listed(F.col("all")).alias("spans"))
     zero = [F.coalesce(f"n_{k.name}", F.lit(0)).alias(f"n_{k.name}") for k in KINDS]
-    return found.select("doc", "id").join(settle(by_doc, "secret-spans"), F.col("id").eqNullSafe(F.col("of")), "left").select(
-        F.col("doc")["doc_id"].alias("doc_id"), *zero[:3],
+    return found.select("id").join(settle(by_doc, "secret-spans"), F.col("id").eqNullSafe(F.col("of")), "left").select(
+        F.col("id")["key"].alias("doc_id"), *zero[:3],
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"), *zero[3:])
 
 
-def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret replaced by ``PLACEHOLDER``; ``n_chars`` follows the text. No document is dropped."""
-    found = settle(candidates(docs), "secret-candidates")
-    spans = secret_spans(settle(parts(found.select("id", "matches")), "secret-parts"))
+def cuts(spans: DataFrame) -> DataFrame:
+    """Per document (``of``) the spans as ``cuts``, those that overlap as one."""
     order = Window.partitionBy("id").orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
-    merged = (spans.withColumn("apart", apart).withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-              .groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts")))
+    runs = spans.withColumn("apart", apart).withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy("id", "run").agg(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"))
+            .groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts")))
+
+
+def redacted(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret replaced by ``PLACEHOLDER``; ``n_chars`` follows the text. No document is dropped."""
+    found = settle(candidates(docs).where(F.size("matches") > 0), "secret-candidates")
+    spans = settle(cuts(secret_spans(settle(parts(found), "secret-parts"))), "secret-cuts")
     text = F.col("doc")["text"]
-    ahead = lambda x, i: F.concat(F.substring(text, F.coalesce(F.get("cuts", i - 1)["end"], F.lit(0)).cast("int") + 1,
-                                              (x["start"] - F.coalesce(F.get("cuts", i - 1)["end"], F.lit(0))).cast("int")), F.lit(PLACEHOLDER))
-    tail = F.substring(text, F.element_at("cuts", -1)["end"].cast("int") + 1, F.length(text))
-    clean = F.concat(F.array_join(F.transform("cuts", ahead), ""), tail)
-    marked = found.where(F.size("matches") > 0).join(settle(merged, "secret-cuts"), F.col("id").eqNullSafe(F.col("of")), "left")
+
+    def ahead(x: Column, i: Column) -> Column:
+        low = F.coalesce(F.get("cuts", i - 1)["end"], F.lit(0))
+        return F.concat(F.substring(text, low + 1, x["start"] - low), F.lit(PLACEHOLDER))
+
+    clean = F.concat(F.array_join(F.transform("cuts", ahead), ""), F.substring(text, F.element_at("cuts", -1)["end"] + 1, F.length(text)))
     doc = F.col("doc").withField("text", clean)
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length(clean).cast(docs.schema["n_chars"].dataType))
-    done = marked.select(F.when(F.col("of").isNotNull(), doc).otherwise(F.col("doc")).alias("doc"))
-    return found.where(F.size("matches") == 0).select("doc").unionByName(done).select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"), row_id("doc_id", F.col("text")).alias("id"))
+    return rows.join(spans, F.col("id") == F.col("of"), "left").select(
+        F.when(F.col("of").isNotNull(), doc).otherwise(F.col("doc")).alias("doc")).select("doc.*")

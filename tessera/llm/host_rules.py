@@ -94,8 +94,8 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     explains. Documents without a host form a host of their own.
     """
     failed = (plainly_bad() | suspicious(TRUSTED)).cast("long")
-    hosts = measured.groupBy(F.col("doc")[host].alias("host")).agg(
-        F.count("*").alias("n_docs"), F.sum(failed).alias("n_failed"))
+    hosts = settle(measured.groupBy(F.col("doc")[host].alias("host")).agg(
+        F.count("*").alias("n_docs"), F.sum(failed).alias("n_failed")), "host-failures")
     rate = F.col("n_failed") / F.col("n_docs")
     total = hosts.agg(
         F.sum("n_docs").alias("n"), F.sum("n_failed").alias("bad"), F.count("*").alias("hosts"),
@@ -108,14 +108,10 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
 
 
-def judge(measured: DataFrame, host: str = "source") -> DataFrame:
-    """``measured`` with ``base_failed``, the host's ``failure_rate`` and ``kept``.
-
-    ``measured`` is read twice, so pass a settled table.
-    """
-    hosts = settle(host_rates(measured, host), "host-rates")
+def judge(measured: DataFrame, rates: DataFrame, host: str = "source") -> DataFrame:
+    """``measured`` with ``base_failed``, the host's ``failure_rate`` and ``kept``. Pass settled ``rates``."""
     doubted = F.col("failure_rate") >= DOUBT_FROM
-    judged = measured.join(hosts, F.col("doc")[host].eqNullSafe(F.col("host")), "left")
+    judged = measured.join(rates, F.col("doc")[host].eqNullSafe(F.col("host")), "left")
     return judged.withColumn("base_failed", plainly_bad()).withColumn(
         "kept", ~F.col("base_failed") & ~F.when(doubted, suspicious(DOUBTED)).otherwise(suspicious(TRUSTED)))
 
@@ -123,11 +119,15 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every document."""
     docs = read_table(spark, folder, "documents", "doc_id", "source", "text")
-    measured = measure(docs).withColumn("doc", F.col("doc").dropFields("text"))
-    return judge(settle(measured, "measured-documents")).select(
+    measured = settle(measure(docs).withColumn("doc", F.col("doc").dropFields("text")), "measured-documents")
+    return judge(measured, settle(host_rates(measured), "host-rates")).select(
         F.col("doc")["doc_id"].alias("doc_id"), *MEASURES, "base_failed", "kept", "failure_rate")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge(settle(measure(docs), "measured-documents")).where("kept").select("doc.*")
+    """The documents that pass, with their own columns.
+
+    They are measured twice, which costs less than writing and moving their texts.
+    """
+    rates = settle(host_rates(measure(docs.select("source", "text"))), "host-rates")
+    return judge(measure(docs), rates).where("kept").select("doc.*")

@@ -85,11 +85,9 @@ def end_of_budget(rows: DataFrame, *order: str) -> DataFrame:
             .select("source", *order, (F.col("left") - F.col("before")).alias("left"), "rows"))
 
 
-def mix(weighed: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
-    """``weighed`` with ``source_size``, ``target`` and ``taken``, the words the mix takes of each document.
+def plan_mix(weighed: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
+    """Per source its size, target, complete passes, and where in the order its last partial pass ends.
 
-    At the end of a source's budget one document is taken in part. Rows that are
-    equal in all columns share their place in the order and what is left for it.
     ``weighed`` is read several times, so pass a settled table.
     """
     targets = source_targets(weighed, weights)
@@ -107,9 +105,16 @@ def mix(weighed: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
             F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("end"))).select("source", "size", "draw", "tie", "left")
     ends = end_of_budget(search, "draw", "tie").select(
         F.col("source").alias("of"), F.struct("draw", "tie").alias("end"), F.floor(F.col("left") / F.col("rows")).alias("part"))
-    plan = settle(targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select(
+    return settle(targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select(
         F.col("source").alias("of"), "source_size", "target", "epochs", "end", "part"), "mix-plan")
 
+
+def mix(weighed: DataFrame, plan: DataFrame) -> DataFrame:
+    """``weighed`` with ``source_size``, ``target`` and ``taken``, the words the mix takes of each document.
+
+    At the end of a source's budget one document is taken in part. Rows that are
+    equal in key and text share their place in the order and what is left for it.
+    """
     here = F.struct("draw", "tie")
     extra = F.when(here < F.col("end"), F.col("size")).when(here == F.col("end"), F.col("part")).otherwise(0)
     return weighed.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").withColumn(
@@ -119,14 +124,18 @@ def mix(weighed: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into the mix."""
     docs = read_table(spark, folder, "documents", "doc_id", "source", "text")
-    weighed = weigh(docs).withColumn("doc", F.col("doc").dropFields("text"))
-    return mix(settle(weighed, "weighed-documents")).select(
+    weighed = settle(weigh(docs).withColumn("doc", F.col("doc").dropFields("text")), "weighed-documents")
+    return mix(weighed, plan_mix(weighed)).select(
         F.col("doc")["doc_id"].alias("doc_id"), "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: one row for each time a document is taken, the last one possibly cut short."""
-    taken = mix(settle(weigh(docs), "weighed-documents")).where("taken > 0")
+    """The documents of the mix: one row for each time a document is taken, the last one possibly cut short.
+
+    They are weighed twice, which costs less than writing and moving their texts.
+    """
+    plan = plan_mix(settle(weigh(docs).drop("doc"), "weighed-documents"))
+    taken = mix(weigh(docs), plan).where("taken > 0")
     whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     words = F.regexp_extract_all(F.col("doc")["text"], F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), 0)
     start = F.array_join(F.slice(words, 1, rest.cast("int")), "")

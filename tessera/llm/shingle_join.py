@@ -7,7 +7,8 @@ equal size and equal first shingles are joined as one group and taken apart
 again for the comparison.
 
 Groups of thousands of near copies would make millions of pairs. So documents
-are first compared with one other per shared shingle, and all remaining pairs
+are first compared with one other per shared shingle, the one with the fewest
+rare words of its own, and all remaining pairs
 are only drawn between documents that are not yet connected. That leaves out no
 link that could change a component.
 """
@@ -15,7 +16,7 @@ link that could change a component.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,22 +115,36 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(sign, SIGNATURE)
 
 
-def close_in_size(a: Column, b: Column) -> Column:
-    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
+def rest(size: Column) -> Column:
+    """How many shingles of a set are not among its first."""
+    return F.ceil(3 * size / 4) - 1
+
+
+def may_be_linked(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+    """Whether two sets can be linked, judging by their sizes, by how many shingles they can have in common with any
+    other (``reach``), and by where in their orders a shared shingle stands.
+
+    What comes before it in one order can only be shared with what comes before it in the other; so for what follows.
+    """
+    before, after = F.least(a("place"), b("place")), F.least(a("size") - a("place"), b("size") - b("place"))
+    most = F.least(before + after, a("reach"), b("reach"))
+    return (4 * F.least(a("size"), b("size")) >= 3 * F.greatest(a("size"), b("size"))) & (7 * most >= 3 * (a("size") + b("size")))
 
 
 def shared_shingles(signed: DataFrame) -> DataFrame:
-    """``shingle, set_id, size`` of the sets that share one of their first shingles with another set."""
+    """``shingle, set_id, size, place, reach`` of the sets that share one of their first shingles with another set."""
     sets = signed.where("group_id is not null").groupBy("set_id").agg(F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size"))
     sets = settle(sets, "shingle-sets")
-    entries = signed.where("first is not null").select("group_id", F.explode("first").alias("shingle"))
+    entries = signed.where("first is not null").select("group_id", F.posexplode("first").alias("place", "shingle"))
     here = Window.partitionBy("shingle")
     shared = (entries.withColumn("low", F.min("group_id").over(here)).withColumn("high", F.max("group_id").over(here))
-              .where("low < high").select("shingle", "group_id").distinct())
+              .where("low < high").select("shingle", "group_id", "place").distinct())
     # Sets of one group are compared as if the group were a shingle that they share.
     groups = sets.groupBy("group_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    inner = groups.select(F.col("group_id").alias("shingle"), "group_id")
-    return shared.union(inner).join(sets, "group_id").select("shingle", "set_id", "size")
+    inner = groups.select(F.col("group_id").alias("shingle"), "group_id", F.lit(0).alias("place"))
+    found = F.count("*").over(Window.partitionBy("group_id", "set_id"))
+    return shared.join(sets, "group_id").withColumn("reach", rest(F.col("size")) + found).union(
+        inner.join(sets, "group_id").withColumn("reach", F.col("size"))).select("shingle", "set_id", "size", "place", "reach")
 
 
 def placed_texts(signed: DataFrame, members: DataFrame) -> DataFrame:
@@ -162,13 +177,13 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the ``label`` of the component that each set is in so far."""
     return members.join(components(links), F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", "size", F.coalesce("label", "set_id").alias("label"))
+        "shingle", "set_id", "size", "place", "reach", F.coalesce("label", "set_id").alias("label"))
 
 
-def pairs_with_one(members: DataFrame, order: Column) -> DataFrame:
-    """Each set with the first by ``order`` of those that share a shingle, unless they are connected."""
-    hub = F.min(F.struct(order.alias("order"), "set_id", "size", "label")).over(Window.partitionBy("shingle"))
-    return (members.withColumn("hub", hub).where((F.col("hub")["label"] != F.col("label")) & close_in_size(F.col("hub")["size"], F.col("size")))
+def pairs_with_one(members: DataFrame) -> DataFrame:
+    """Each set with one of those that share a shingle: where that stands first in the order, so that few rarer ones come before it."""
+    hub = F.min(F.struct("place", "set_id", "size", "reach")).over(Window.partitionBy("shingle"))
+    return (members.withColumn("hub", hub).where((F.col("hub")["set_id"] != F.col("set_id")) & may_be_linked(F.col("hub").getField, F.col))
             .select(F.least(F.col("hub")["set_id"], "set_id").alias("a"), F.greatest(F.col("hub")["set_id"], "set_id").alias("b")).distinct())
 
 
@@ -179,11 +194,10 @@ def remaining_pairs(members: DataFrame) -> DataFrame:
     """
     parts = members.groupBy("shingle", "label").count()
     lead = parts.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("lead"), F.count("*").alias("parts")).where("parts > 1")
-    split = settle(members.join(lead, "shingle").select("shingle", "set_id", "size", "label", "lead"), "split-shingles")
+    split = settle(members.join(lead, "shingle").select("shingle", "set_id", "size", "place", "reach", "label", "lead"), "split-shingles")
     a, b = split.where("label != lead").alias("a"), split.alias("b")
     apart = (F.col("a.label") != F.col("b.label")) & ((F.col("b.label") == F.col("b.lead")) | (F.col("a.set_id") < F.col("b.set_id")))
-    both = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & close_in_size(F.col("a.size"), F.col("b.size")))
-    rest = lambda size: F.ceil(3 * size / 4) - 1
+    both = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & may_be_linked(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"b.{c}")))
     needed = F.ceil(3 * (F.col("size_a") + F.col("size_b")) / 7)
     return (both.groupBy(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
             .agg(F.count("*").alias("common"), F.first("a.size").alias("size_a"), F.first("b.size").alias("size_b"))
@@ -200,8 +214,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     members = settle(shared_shingles(signed), "shared-shingles")
     texts = placed_texts(signed, members).persist(StorageLevel.DISK_ONLY)
     texts.count()  # Spark knows how the texts are partitioned only once they are there.
-    links = linked(pairs_with_one(members.withColumn("label", F.col("set_id")), F.lit(0)), texts)
-    links = links.union(linked(pairs_with_one(labelled(members, links), F.xxhash64("shingle", "set_id")), texts))
+    links = linked(pairs_with_one(members), texts)
     links = links.union(linked(remaining_pairs(labelled(members, links)), texts))
     texts.unpersist()
     labels = settle(components(links), "set-components")
@@ -216,3 +229,20 @@ def grouped(docs: DataFrame) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return grouped(read_table(spark, folder, "documents", "doc_id", "text")).drop("text_hash")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
+
+    Of rows that are equal in doc_id and text one stays. Documents without words
+    are in no group, and all stay.
+    """
+    rows = settle(grouped(docs.select("doc_id", "text")), "document-groups").where("n_shingles > 0 and component_id is not null")
+    row = F.struct("doc_id", "text_hash")
+    kept = rows.groupBy("component_id").agg(F.min(row).alias("kept"), F.count("*").alias("docs")).where("docs > 1")
+    spare = settle(rows.join(kept, "component_id").groupBy(row.alias("row")).agg(
+        F.first(row == F.col("kept")).alias("kept"), F.count("*").alias("times")).where("not kept or times > 1"), "spare-documents")
+    named = docs.select(F.struct("*").alias("doc"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row"))
+    alone = named.join(spare, "row", "left_anti").select("doc")
+    repeated = named.join(spare.where("kept"), "row", "left_semi").dropDuplicates(["row"]).select("doc")
+    return alone.union(repeated).select("doc.*")
