@@ -1,12 +1,11 @@
 """Exact quantiles without gathering a column in one task.
 
-Each target order statistic is found by narrowing: values of a (group,
-column) are counted in equal-width buckets of the current range (a grouped
-count, partially aggregated), the bucket holding the target rank becomes the
-next range with its exact data bounds, and only when a range holds few rows
-are its values fetched as (value, count) pairs. Every pass shrinks the range
-about ``buckets``-fold; a range of one distinct value resolves at once.
-Quantiles interpolate linearly between order statistics at q (n - 1).
+A quantile sketch gives bounds within which each wanted order statistic must
+lie, as close together as the sketch is accurate. The values between the bounds
+are then counted exactly. If they are still too many to fetch, the sketch is
+taken again of those values only, so each pass leaves a small fraction of the
+rows, however the values are spread. Quantiles interpolate linearly between
+order statistics at q (n - 1). NaN counts as larger than any number.
 """
 
 from __future__ import annotations
@@ -19,100 +18,115 @@ from pyspark.sql import functions as F
 
 from tessera.operators.profile import long_values
 
-BUCKETS = 1024
-SMALL = 50_000
+#: A sketch's ranks are wrong by one in so many rows at most.
+ACCURACY = 10_000
+#: Bounds with at most so many distinct values between them are fetched.
+SMALL = 20_000
+
+Key = tuple[str | None, str]
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], group: str | None = None,
-                    buckets: int = BUCKETS, small: int = SMALL, max_passes: int = 16) -> dict:
+                    accuracy: int = ACCURACY, small: int = SMALL) -> dict[Key, list[float | None]]:
     """{(group value, column): [quantile per prob]} over non-null values (None when a column has none)."""
-    spark = df.sparkSession
-    extra = [group] if group else []
-    long = long_values(df, list(columns), cast="double", extra=extra).where(F.col("value").isNotNull())
-    long = long.withColumn("_g", F.col(group).cast("string") if group else F.lit(None).cast("string"))
-    long = long.select("_g", "column_name", "value")
-    stats = long.groupBy("_g", "column_name").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"),
-                                                  F.max("value").alias("hi")).collect()
-    result = {}
-    # state per target: key, rank (0-based), lo, hi, below (values < lo), count in [lo, hi]
-    targets = {}
-    for r in stats:
-        key = (r["_g"], r["column_name"])
-        ranks = set()
-        for p in probs:
-            pos = p * (r.n - 1)
-            ranks |= {math.floor(pos), math.ceil(pos)}
-        for rk in ranks:
-            targets[(key, rk)] = [r.lo, r.hi, 0, r.n]
-        result[key] = r.n
-    resolved: dict = {}
-    for _ in range(max_passes):
-        active = {t: s for t, s in targets.items() if t not in resolved}
-        for t, (lo, hi, below, cnt) in list(active.items()):
-            if lo == hi:
-                resolved[t] = lo
-        active = {t: s for t, s in active.items() if t not in resolved}
-        if not active:
-            break
-        ranges = {}
-        for (key, rk), (lo, hi, below, cnt) in active.items():
-            ranges.setdefault((key, lo, hi), (below, cnt))
-        fetch = [k for k, (_, cnt) in ranges.items() if cnt <= small]
-        split = [k for k, (_, cnt) in ranges.items() if cnt > small]
-        rows = [(i, k[0][0], k[0][1], float(k[1]), float(k[2])) for i, k in enumerate(fetch + split)]
-        table = spark.createDataFrame(rows, "rid int, _g string, column_name string, lo double, hi double")
-        # one row per unresolved range: bounded by groups x columns x probabilities
-        joined = long.join(F.broadcast(table), on=[long["_g"].eqNullSafe(table["_g"]),
-                                                   long["column_name"] == table["column_name"]]) \
-            .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        ids = {k: i for i, k in enumerate(fetch + split)}
-        if fetch:
-            got = joined.where(F.col("rid") < len(fetch)).groupBy("rid", "value").agg(F.count(F.lit(1)).alias("c")) \
-                .collect()
-            per: dict = {}
-            for g in got:
-                per.setdefault(g.rid, []).append((g.value, g.c))
-            for (key, rk), (lo, hi, below, cnt) in active.items():
-                rid = ids[(key, lo, hi)]
-                if rid >= len(fetch):
-                    continue
-                acc = below
-                for v, c in sorted(per.get(rid, [])):
-                    if rk < acc + c:
-                        resolved[(key, rk)] = v
-                        break
-                    acc += c
-        if split:
-            width = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300))
-            b = F.least(F.floor((F.col("value") - F.col("lo")) / width * buckets), F.lit(buckets - 1)).cast("int")
-            got = joined.where(F.col("rid") >= len(fetch)).groupBy("rid", b.alias("b")).agg(
-                F.count(F.lit(1)).alias("c"), F.min("value").alias("mn"), F.max("value").alias("mx")).collect()
-            per = {}
-            for g in got:
-                per.setdefault(g.rid, []).append((g.b, g.c, g.mn, g.mx))
-            for (key, rk), (lo, hi, below, cnt) in active.items():
-                rid = ids[(key, lo, hi)]
-                if rid < len(fetch):
-                    continue
-                acc = below
-                for _, c, mn, mx in sorted(per.get(rid, [])):
-                    if rk < acc + c:
-                        targets[(key, rk)] = [mn, mx, acc, c]
-                        break
-                    acc += c
-    out = {}
-    for key, n in result.items():
-        vals = []
-        for p in probs:
-            pos = p * (n - 1)
-            a, b2 = resolved.get((key, math.floor(pos))), resolved.get((key, math.ceil(pos)))
-            if a is None or b2 is None:
-                vals.append(None)
+    long = long_values(df, list(columns), cast="double", extra=[group] if group else [])
+    long = long.select(F.col(group).cast("string").alias("_g") if group else F.lit(None).cast("string").alias("_g"),
+                       "column_name", "value").where(F.col("value").isNotNull())
+    numbers = long.where(~F.isnan("value"))
+    counted = {(r["_g"], r["column_name"]): r for r in long.groupBy("_g", "column_name").agg(
+        F.count("*").alias("n"), F.count_if(~F.isnan("value")).alias("numbers"),
+        F.min("value").alias("low"), F.percentile_approx(F.when(~F.isnan("value"), F.col("value")), _around(probs, accuracy), accuracy).alias("bounds"),
+        F.max(F.when(~F.isnan("value"), F.col("value"))).alias("high")).collect()}
+    statistics: dict[tuple[Key, int], float] = {}
+    ranges: dict[tuple[Key, int], tuple[float, float, float]] = {}
+    for key, r in counted.items():
+        for i, p in enumerate(probs):
+            for rank in {math.floor(p * (r["n"] - 1)), math.ceil(p * (r["n"] - 1))}:
+                if rank >= r["numbers"]:
+                    statistics[key, rank] = math.nan
+                else:
+                    inside = 4 * r["n"] / accuracy if r["n"] == r["numbers"] else r["n"]
+                    low, high = r["bounds"][2 * i:2 * i + 2] if r["n"] == r["numbers"] else (r["low"], r["high"])
+                    ranges[key, rank] = (low, high, inside)
+    while ranges:
+        few = {t: bounds for t, bounds in ranges.items() if bounds[2] <= small}
+        many = {t: bounds for t, bounds in ranges.items() if bounds[2] > small}
+        ranges, known = _narrowed(numbers, many, accuracy)
+        statistics.update(known)
+        for target, found in _fetched(numbers, few).items():
+            if found is None:  # the sketch was further off than it promises
+                row = counted[target[0]]
+                ranges[target] = (row["low"], row["high"], math.inf)
             else:
-                frac = pos - math.floor(pos)
-                vals.append(a + (b2 - a) * frac if frac else a)
-        out[key] = vals
-    for c in columns:
-        if group is None:
-            out.setdefault((None, c), [None] * len(probs))
+                statistics[target] = found
+    out: dict[Key, list[float | None]] = {(None, c): [None] * len(probs) for c in columns} if group is None else {}
+    for key, r in counted.items():
+        out[key] = [_between(statistics, key, p * (r["n"] - 1)) for p in probs]
     return out
+
+
+def _around(probs: Sequence[float], accuracy: int) -> list[float]:
+    return [min(max(p + side * 2 / accuracy, 0.0), 1.0) for p in probs for side in (-1, 1)]
+
+
+def _between(statistics: dict[tuple[Key, int], float], key: Key, place: float) -> float:
+    low, high = statistics[key, math.floor(place)], statistics[key, math.ceil(place)]
+    return low if low == high else low + (high - low) * (place - math.floor(place))
+
+
+def _in_ranges(numbers: DataFrame, ranges: dict) -> DataFrame:
+    """Each value with every range (``target``) of its column: one row per wanted order statistic, group and column."""
+    rows = [(i, key[0], key[1], rank, low, high) for i, ((key, rank), (low, high, _)) in enumerate(ranges.items())]
+    table = numbers.sparkSession.createDataFrame(rows, "target int, of string, name string, rank long, low double, high double")
+    return numbers.join(table, F.col("_g").eqNullSafe(F.col("of")) & (F.col("column_name") == F.col("name")))
+
+
+def _fetched(numbers: DataFrame, ranges: dict) -> dict:
+    """The order statistic of each range, from its counted values and the count of all below."""
+    if not ranges:
+        return {}
+    value = F.when(F.col("value") >= F.col("low"), F.col("value"))
+    rows = _in_ranges(numbers, ranges).where(F.col("value") <= F.col("high")).groupBy("target", value.alias("value")).count().collect()
+    counts: dict[int, list] = {}
+    for r in rows:
+        counts.setdefault(r["target"], []).append((-math.inf if r["value"] is None else r["value"], r["value"] is not None, r["count"]))
+    found = {}
+    for i, target in enumerate(ranges):
+        left, found[target] = target[1], None
+        for value, inside, count in sorted(counts.get(i, [])):
+            if left < count:
+                found[target] = value if inside else None
+                break
+            left -= count
+    return found
+
+
+def _narrowed(numbers: DataFrame, ranges: dict, accuracy: int) -> tuple[dict, dict]:
+    """Closer bounds for each range, and the order statistics that turn out to equal a bound.
+
+    The sketch is only taken of values strictly between the bounds, so values that fill much of a column cannot blur it.
+    """
+    closer: dict = {}
+    known: dict = {}
+    if not ranges:
+        return closer, known
+    inside = (F.col("value") > F.col("low")) & (F.col("value") < F.col("high"))
+    joined, places = _in_ranges(numbers, ranges), {}
+    counts = {r["target"]: r for r in joined.groupBy("target").agg(
+        F.count_if(F.col("value") < F.col("low")).alias("below"), F.count_if(F.col("value") == F.col("low")).alias("at_low"),
+        F.count_if(inside).alias("inside")).collect()}
+    for i, target in enumerate(ranges):
+        place = target[1] - counts[i]["below"] - counts[i]["at_low"]
+        if place < 0 or place >= counts[i]["inside"]:
+            known[target] = ranges[target][0] if place < 0 else ranges[target][1]
+        else:
+            places[i] = place / max(counts[i]["inside"] - 1, 1)
+    if places:
+        wanted = sorted(set(places.values()))
+        bounds = {r["target"]: r["bounds"] for r in joined.where(inside & F.col("target").isin(list(places))).groupBy("target").agg(
+            F.percentile_approx("value", _around(wanted, accuracy), accuracy).alias("bounds")).collect()}
+        for i, target in enumerate(ranges):
+            if i in places:
+                at = 2 * wanted.index(places[i])
+                closer[target] = (*bounds[i][at:at + 2], 4 * counts[i]["inside"] / accuracy)
+    return closer, known
