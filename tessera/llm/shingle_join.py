@@ -120,31 +120,39 @@ def rest(size: Column) -> Column:
     return F.ceil(3 * size / 4) - 1
 
 
+def needed(a: Column, b: Column) -> Column:
+    """How many of their first shingles linked sets of these sizes have in common at least."""
+    return F.ceil(3 * (a + b) / 7) - F.greatest(rest(a), rest(b))
+
+
 def may_be_linked(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
-    """Whether two sets can be linked, judging by their sizes, by how many shingles they can have in common with any
-    other (``reach``), and by where in their orders a shared shingle stands.
+    """Whether two sets can be linked, judging by their sizes and by where a shared shingle stands in them.
 
-    What comes before it in one order can only be shared with what comes before it in the other; so for what follows.
+    What comes before it in one set can only be shared with what comes before it in the other; so for what follows.
     """
-    before, after = F.least(a("place"), b("place")), F.least(a("size") - a("place"), b("size") - b("place"))
-    most = F.least(before + after, a("reach"), b("reach"))
+    most = F.least(a("rank"), b("rank")) + F.least(a("reach") - a("rank"), b("reach") - b("rank"))
     return (4 * F.least(a("size"), b("size")) >= 3 * F.greatest(a("size"), b("size"))) & (7 * most >= 3 * (a("size") + b("size")))
 
 
 def shared_shingles(signed: DataFrame) -> DataFrame:
-    """``shingle, set_id, size, place, reach`` of the sets that share one of their first shingles with another set."""
+    """One row for each of a set's first shingles that another set has too.
+
+    Of these, ``rank`` come before it. ``reach`` is how many shingles the set can
+    have in common with any other. Sets of one group have all their first shingles
+    in common; for them there is a row with ``twins``, under the group's id.
+    """
     sets = signed.where("group_id is not null").groupBy("set_id").agg(F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size"))
     sets = settle(sets, "shingle-sets")
     entries = signed.where("first is not null").select("group_id", F.posexplode("first").alias("place", "shingle"))
     here = Window.partitionBy("shingle")
     shared = (entries.withColumn("low", F.min("group_id").over(here)).withColumn("high", F.max("group_id").over(here))
               .where("low < high").select("shingle", "group_id", "place").distinct())
-    # Sets of one group are compared as if the group were a shingle that they share.
-    groups = sets.groupBy("group_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    inner = groups.select(F.col("group_id").alias("shingle"), "group_id", F.lit(0).alias("place"))
-    found = F.count("*").over(Window.partitionBy("group_id", "set_id"))
-    return shared.join(sets, "group_id").withColumn("reach", rest(F.col("size")) + found).union(
-        inner.join(sets, "group_id").withColumn("reach", F.col("size"))).select("shingle", "set_id", "size", "place", "reach")
+    own = Window.partitionBy("group_id", "set_id")
+    shared = shared.join(sets, "group_id").select(
+        "shingle", "set_id", "size", (F.row_number().over(own.orderBy("place")) - 1).alias("rank"),
+        (rest(F.col("size")) + F.count("*").over(own)).alias("reach"), F.lit(False).alias("twins"))
+    groups = sets.groupBy("group_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("group_id")
+    return shared.union(groups.join(sets, "group_id").select("group_id", "set_id", "size", F.lit(0), "size", F.lit(True)))
 
 
 def placed_texts(signed: DataFrame, members: DataFrame) -> DataFrame:
@@ -176,32 +184,43 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the ``label`` of the component that each set is in so far."""
-    return members.join(components(links), F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", "size", "place", "reach", F.coalesce("label", "set_id").alias("label"))
+    found = members.join(components(links), F.col("set_id") == F.col("node"), "left")
+    return found.select(*members.columns, F.coalesce("label", "set_id").alias("label"))
 
 
 def pairs_with_one(members: DataFrame) -> DataFrame:
-    """Each set with one of those that share a shingle: where that stands first in the order, so that few rarer ones come before it."""
-    hub = F.min(F.struct("place", "set_id", "size", "reach")).over(Window.partitionBy("shingle"))
-    return (members.withColumn("hub", hub).where((F.col("hub")["set_id"] != F.col("set_id")) & may_be_linked(F.col("hub").getField, F.col))
-            .select(F.least(F.col("hub")["set_id"], "set_id").alias("a"), F.greatest(F.col("hub")["set_id"], "set_id").alias("b")).distinct())
+    """Each set with one of those that share a shingle: the one with the fewest shingles of its own."""
+    own = (F.col("size") - F.col("reach")).alias("own")
+    hub = F.min(F.struct(own, "set_id", "size", "rank", "reach")).over(Window.partitionBy("shingle"))
+    return members.withColumn("hub", hub).where((F.col("hub")["set_id"] != F.col("set_id")) & may_be_linked(F.col("hub").getField, F.col)).select(
+        F.col("hub")["set_id"].alias("set_a"), F.col("hub")["size"].alias("size_a"), F.col("set_id").alias("set_b"), F.col("size").alias("size_b"), "twins")
 
 
 def remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of sets that are not connected and have enough of their first shingles in common to be linked.
+    """All pairs of sets that are not connected and may be linked.
 
-    In each shingle's list the sets of its largest component are only paired with the others.
+    In each shingle's list the sets of its largest component are only paired with
+    the others. A set that needs k of its shared shingles to be in the other one
+    can be without all but k - 1 of them, so only those before the last k - 1 are looked up.
     """
     parts = members.groupBy("shingle", "label").count()
     lead = parts.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("lead"), F.count("*").alias("parts")).where("parts > 1")
-    split = settle(members.join(lead, "shingle").select("shingle", "set_id", "size", "place", "reach", "label", "lead"), "split-shingles")
+    split = settle(members.join(lead, "shingle").drop("parts"), "split-shingles")
     a, b = split.where("label != lead").alias("a"), split.alias("b")
-    apart = (F.col("a.label") != F.col("b.label")) & ((F.col("b.label") == F.col("b.lead")) | (F.col("a.set_id") < F.col("b.set_id")))
-    both = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & may_be_linked(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"b.{c}")))
-    needed = F.ceil(3 * (F.col("size_a") + F.col("size_b")) / 7)
-    return (both.groupBy(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-            .agg(F.count("*").alias("common"), F.first("a.size").alias("size_a"), F.first("b.size").alias("size_b"))
-            .where(F.col("common") + F.greatest(rest(F.col("size_a")), rest(F.col("size_b"))) >= needed).select("a", "b"))
+    of_a, of_b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    apart = (of_a("label") != of_b("label")) & ((of_b("label") == of_b("lead")) | (of_a("set_id") < of_b("set_id")))
+    early = lambda of: of("rank") <= of("reach") - rest(of("size")) - needed(of_a("size"), of_b("size"))
+    both = a.join(b, (of_a("shingle") == of_b("shingle")) & apart & may_be_linked(of_a, of_b) & early(of_a) & early(of_b))
+    return both.select(of_a("set_id").alias("set_a"), of_a("size").alias("size_a"), of_b("set_id").alias("set_b"), of_b("size").alias("size_b"), of_a("twins").alias("twins"))
+
+
+def likely(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The distinct pairs ``a, b`` that have enough of their first shingles in common. ``shared`` lists those of each set."""
+    pairs = pairs.groupBy(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).agg(
+        F.max("twins").alias("twins"), F.first(needed(F.col("size_a"), F.col("size_b"))).alias("needed"))
+    side = lambda name: shared.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
+    both = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    return both.where(F.col("twins") | (F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed"))).select("a", "b")
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -214,8 +233,9 @@ def grouped(docs: DataFrame) -> DataFrame:
     members = settle(shared_shingles(signed), "shared-shingles")
     texts = placed_texts(signed, members).persist(StorageLevel.DISK_ONLY)
     texts.count()  # Spark knows how the texts are partitioned only once they are there.
-    links = linked(pairs_with_one(members), texts)
-    links = links.union(linked(remaining_pairs(labelled(members, links)), texts))
+    shared = settle(members.where("not twins").groupBy("set_id").agg(F.collect_list("shingle").alias("shingles")), "shingles-by-set")
+    links = linked(likely(pairs_with_one(members), shared), texts)
+    links = links.union(linked(likely(remaining_pairs(labelled(members, links)), shared), texts))
     texts.unpersist()
     labels = settle(components(links), "set-components")
     rows = signed.select("doc_id", "text_hash", "n_shingles", "set_id")
