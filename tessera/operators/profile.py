@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -302,13 +302,17 @@ def labelled_unlabelled_profile(applications: DataFrame, target: str = "TARGET")
     row = applications.agg(count_true(F.col(target).isNotNull()), count_true(F.col(target).isNull())).first()
     rows_t, rows_s = float(row[0]), float(row[1])
     v = F.col("value")
+
+    def most_frequent(count: str) -> Column:
+        # min_by passes over rows whose order is null, so neither nulls nor absent values take part
+        return F.min_by(v, F.when(v.isNotNull() & (F.col(count) > 0), F.struct(F.negative(F.col(count)), v)))
+
     per = counts.groupBy("column_name").agg(
         F.sum(F.when(v.isNull(), F.col("nt"))).alias("_null_t"),
         F.sum(F.when(v.isNull(), F.col("ns"))).alias("_null_s"),
         count_true(v.isNotNull() & (F.col("nt") > 0)).alias("unique_train"),
         count_true(v.isNotNull() & (F.col("ns") > 0)).alias("unique_score"),
-        F.min_by(F.when(v.isNotNull() & (F.col("nt") > 0), v), F.struct(F.negative(F.col("nt")), v)).alias("_tt"),
-        F.min_by(F.when(v.isNotNull() & (F.col("ns") > 0), v), F.struct(F.negative(F.col("ns")), v)).alias("_ts"),
+        most_frequent("nt").alias("_tt"), most_frequent("ns").alias("_ts"),
         count_true(v.isNotNull() & (F.col("ns") > 0) & (F.col("nt") == 0)).alias("_only"),
     )
     is_str = F.col("column_name").isin(list(strings)) if strings else F.lit(False)

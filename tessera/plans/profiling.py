@@ -47,7 +47,7 @@ def labelled_unlabelled_profile(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def level_shares(spark: SparkSession, base_dir: str, table: str = "applications",
-                 column: str = "ORGANIZATION_TYPE", min_count: int = 5) -> DataFrame:
+                 column: str = "ORGANIZATION_TYPE", min_count: int = 0) -> DataFrame:
     """Rows and share per level of a categorical column, small levels merged into 'Other'."""
     return profile.level_shares(Tables(spark, base_dir)[table], column, min_count)
 
@@ -136,10 +136,8 @@ FROM g, t WHERE copies > 1
 """
 
 LEVEL_SHARES_SQL = """
-WITH c AS (SELECT CASE WHEN n <= 5 THEN 'Other' ELSE v END AS level, n FROM (
-  SELECT ORGANIZATION_TYPE AS v, count(*) AS n FROM applications WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY 1))
-SELECT level, sum(n) AS rows, sum(n) / (SELECT count(ORGANIZATION_TYPE) FROM applications) AS share
-FROM c GROUP BY level
+SELECT ORGANIZATION_TYPE AS level, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM applications WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY 1
 """
 
 TWO_WAY_SHARES_SQL = """

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -338,6 +339,17 @@ def boosted_tree_importance(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
+def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The best round before the first ``patience`` rounds in a row without a better one, and whether there are such."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best, True
+    return best, False
+
+
 def boosted_early_stop(spark: SparkSession, base_dir: str, patience: int = 5, max_rounds: int = 500) -> DataFrame:
     """Boosted trees with a 10 % early-stopping part: rounds are added until the held-out log-loss has not
     improved for ``patience`` rounds; the loss of every round is reported with the best round.
@@ -362,8 +374,7 @@ def boosted_early_stop(spark: SparkSession, base_dir: str, patience: int = 5, ma
     while True:
         model = fit_estimator("gbt", fit_rows, "TARGET", seed=SEED, maxIter=budget)
         hold_loss = model.evaluateEachIteration(hold.withColumn("TARGET", F.col("TARGET").cast("double")))
-        best = int(np.argmin(hold_loss))
-        stopped = len(hold_loss) - 1 - best >= patience
+        best, stopped = stopping_round(hold_loss, patience)
         if stopped or budget >= max_rounds:
             break
         budget = min(max_rounds, budget * 2)

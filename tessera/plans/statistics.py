@@ -30,7 +30,7 @@ def pairwise_correlation(spark: SparkSession, base_dir: str, method: str = "pear
                          abs_cut_off: float = 0.0) -> DataFrame:
     """Every pair of numeric applicant columns: n, r, t, p-value, stars and the display cut."""
     apps = Tables(spark, base_dir).applications
-    return stats.correlation_table(apps, applicant_features(apps) + ["TARGET"], method, abs_cut_off)
+    return stats.correlation_table(apps, None, method, abs_cut_off)
 
 
 def target_correlation_cut(spark: SparkSession, base_dir: str, target: str = "TARGET", cutoff: float = 0.05,
@@ -88,9 +88,7 @@ def high_vif_elimination(spark: SparkSession, base_dir: str, cut_offs: tuple = (
 
 
 def _encoded_features(apps: DataFrame) -> list[str]:
-    return ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE",
-            "NAME_FAMILY_STATUS", "ORGANIZATION_TYPE", "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT",
-            "DAYS_BIRTH", "DAYS_EMPLOYED", "HOUR_APPR_PROCESS_START", "EXT_SOURCE_2"]
+    return [c for c in apps.columns if c not in ("SK_ID_CURR", "TARGET")]
 
 
 def anova_f_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +136,7 @@ def select_k_best(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     table = applicant_feature_table(spark, base_dir).where(F.col("TARGET").isNotNull())
     feats = [c for c in numeric_columns(table) if c not in ("SK_ID_CURR", "TARGET")]
     rows = stats.complete_rows(table, feats)
-    scores = stats.anova_f(rows, feats, "TARGET")
+    scores = stats.anova_f(stats.class_moments(rows, feats, "TARGET"), feats)
     ranked = sorted(scores, key=lambda t: (t[1] is None, -(t[1] or 0.0), t[0]))
-    return spark.createDataFrame([(f, fs, i + 1, i + 1 <= k and fs is not None) for i, (f, fs, _, _) in enumerate(ranked)],
+    return spark.createDataFrame([(f, fs, i + 1, i + 1 <= k) for i, (f, fs, _, _) in enumerate(ranked)],
                                  "feature string, f_stat double, rank int, selected boolean")

@@ -1,8 +1,9 @@
 """Materialised intermediate tables.
 
 A job that feeds several others (the applicant feature table, the cleaned
-loan book, the match table) is written once per session and input folder as
-Parquet in the shared output folder, then read back. Writing cuts the lineage,
+loan book, the match table) is written once per session and state of its input
+folder as Parquet in the shared output folder, then read back. When files of the
+folder are added, replaced or removed, the next call writes it again. Writing cuts the lineage,
 so a lost executor recomputes from the written table rather than the raw
 inputs, and ``overwrite`` makes a rerun after a stop replace, never duplicate,
 what an earlier attempt wrote.
@@ -15,12 +16,22 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import output_dir
 
+#: The state of the input folder that each table was written from.
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
+def folder_state(spark: SparkSession, base_dir: str) -> str:
+    """A fingerprint of the names, sizes and times of the Parquet files in a folder, read through Spark without their content."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(base_dir)
+             .select("path", "length", F.unix_micros("modificationTime").alias("changed")))
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "changed").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def folder_tag(base_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
 
@@ -38,12 +49,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
 
 def materialize(spark: SparkSession, job: str, base_dir: str, build: Callable[[], DataFrame],
                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``build()`` once for this session and folder, then return it read back."""
+    """Write ``build()`` once for this session and state of the folder, then return it read back."""
     key = (spark.sparkContext.applicationId, job, os.path.abspath(base_dir))
     path = table_location(spark, job, base_dir)
-    if key not in _WRITTEN:
+    state = folder_state(spark, base_dir)
+    if _WRITTEN.get(key) != state:
         write_table(build(), path, partition_by)
-        _WRITTEN[key] = path
+        spark.catalog.refreshByPath(path)
+        _WRITTEN[key] = state
     return spark.read.parquet(path)
 
 

@@ -80,3 +80,11 @@ def test_labelled_profile_counts_levels_only_in_score(spark):
     assert got["s"].levels_only_in_score == 1 and got["s"].top_train == "a"
     assert got["x"].top_train is None and got["x"].levels_only_in_score == 0
     assert got["x"].null_pct_train == 50.0 and got["s"].null_pct_score == 50.0
+
+
+def test_the_top_level_is_never_null(spark):
+    rows = [(0, None, 1)] * 5 + [(1, "b", 1), (0, "b", 2), (1, "a", 3), (None, None, 1), (None, "c", 1), (None, "c", 9)]
+    got = {r.column_name: r for r in profile.labelled_unlabelled_profile(spark.createDataFrame(rows, "TARGET int, s string, x int")).collect()}
+    s = got["s"]
+    assert (s.top_train, s.top_score, s.unique_train, s.unique_score, s.levels_only_in_score) == ("b", "c", 2, 1, 1)
+    assert got["x"].top_train is None

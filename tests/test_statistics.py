@@ -66,11 +66,61 @@ def test_anova_matches_formula_on_codes(spark):
         assert got[f].n == 5
 
 
-def test_chi2_and_mi_are_well_formed(spark, sf001):
-    chi = st.chi2_code_sums(spark, sf001).collect()
-    assert all(r.chi2 is None or r.chi2 >= 0 for r in chi)
-    mi = st.mutual_information(spark, sf001).collect()
-    assert all(r.mi >= 0 for r in mi)
+def test_chi2_and_mutual_information_match_formulas_on_codes(spark):
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame({"y": rng.integers(0, 3, 400), "s": rng.choice(list("zyxw"), 400), "x": rng.normal(size=400).round(3)})
+    pdf.loc[pdf.y == 1, "s"] = "z"
+    df = spark.createDataFrame(pdf).repartition(3)
+    chi = {r.feature: r.chi2 for r in stats.chi2_code_sums(df, ["s", "x"], "y").collect()}
+    mi = {r.feature: r for r in stats.mutual_information(df, ["s", "x"], "y", bins=20).collect()}
+    for f in ("s", "x"):
+        codes = np.unique(pdf[f], return_inverse=True)[1]
+        shares = pdf.y.value_counts(normalize=True)
+        sums = pd.Series(codes).groupby(pdf.y).sum()
+        assert math.isclose(chi[f], (((sums - shares * codes.sum()) ** 2) / (shares * codes.sum())).sum())
+        size = codes.max() + 1
+        x = codes * 20 // size if size > 20 else codes
+        joint = pd.crosstab(x, pdf.y, normalize=True).to_numpy()
+        alone = joint.sum(1, keepdims=True) * joint.sum(0, keepdims=True)
+        want = (joint[joint > 0] * np.log(joint[joint > 0] / alone[joint > 0])).sum()
+        assert math.isclose(mi[f].mi, want, rel_tol=1e-9) and mi[f].levels == len(set(x))
+
+
+def test_regression_f_matches_correlation_of_codes(spark):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"y": rng.normal(size=300), "s": rng.choice(list("cab"), 300), "x": rng.integers(0, 9, 300)})
+    got = {r.feature: r for r in stats.f_regression_scores(spark.createDataFrame(pdf), ["s", "x"], "y").collect()}
+    for f in ("s", "x"):
+        r = np.corrcoef(np.unique(pdf[f], return_inverse=True)[1], pdf.y)[0, 1]
+        assert math.isclose(got[f].r, r, rel_tol=1e-9) and math.isclose(got[f].f_stat, r * r / (1 - r * r) * 298, rel_tol=1e-9)
+
+
+def test_dependency_tests_cover_all_columns(spark, sf001):
+    columns = set(spark.read.parquet(sf001 + "/applications.parquet").columns) - {"SK_ID_CURR", "TARGET"}
+    for job in (st.anova_f_scores, st.chi2_code_sums, st.mutual_information):
+        assert {r.feature for r in job(spark, sf001).collect()} == columns
+
+
+def test_perfect_correlations_keep_their_sign(spark):
+    df = spark.createDataFrame([(float(i), -float(i)) for i in range(9)], "a double, b double")
+    assert stats.correlation_table(df).first().t == -math.inf
+
+
+def test_vif_does_not_depend_on_units(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 3)) + 1
+    pdf = pd.DataFrame(x * [1e-6, 1.0, 1e9], columns=list("abc"))
+    g = x.T @ x
+    want = g.diagonal() * np.linalg.inv(g).diagonal()
+    got = [r.vif for r in stats.variance_inflation(spark.createDataFrame(pdf), list("abc")).collect()]
+    np.testing.assert_allclose(got, want, rtol=1e-6)
+
+
+def test_the_k_largest_f_values_are_selected(spark, sf001):
+    got = sorted(st.select_k_best(spark, sf001, k=7).collect(), key=lambda r: r["rank"])
+    assert [r.selected for r in got] == [i < 7 for i in range(len(got))]
+    known = [r.f_stat for r in got if r.f_stat is not None]
+    assert known == sorted(known, reverse=True) and all(r.f_stat is None for r in got[len(known):])
 
 
 def test_pca_matches_numpy(spark, sf001):
@@ -97,10 +147,16 @@ def test_high_vif_rounds_and_final_set(spark, sf001):
     assert not dropped & {"EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"}
 
 
-@pytest.mark.parametrize("name", ["target_correlation_cut", "group_best_correlate", "f_regression_scores",
-                                  "select_k_best", "feature_clusters"])
-def test_statistics_jobs_run(spark, sf001, name):
-    assert getattr(st, name)(spark, sf001).columns
+def test_correlation_cuts_follow_the_correlations(spark, sf001):
+    apps = spark.read.parquet(sf001 + "/applications.parquet").toPandas().select_dtypes("number")
+    r = apps.corr()["TARGET"].drop(["TARGET", "SK_ID_CURR"]).dropna().round(2)
+    got = st.target_correlation_cut(spark, sf001, cutoff=0.02).collect()
+    assert {x.feature: x.r for x in got if x.feature != "TARGET"} == pytest.approx(r[r > 0.02].to_dict())
+    assert [x.r for x in got] == sorted((x.r for x in got), reverse=True)
+    for x in st.group_best_correlate(spark, sf001).collect():
+        members = st.BUILDING_GROUPS[x.group]
+        assert x.best == apps[members].corrwith(apps.TARGET).abs().idxmax() and x.r > 0.8
+        assert math.isclose(x.r, apps[x.best].corr(apps[x.feature]), rel_tol=1e-9)
 
 
 def test_spearman_on_table_columns_matches_pandas(spark, sf001):
