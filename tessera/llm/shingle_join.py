@@ -21,8 +21,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,36 +79,35 @@ def first_shingles(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.sort(np.partition(ranked, len(shingles) - least)[:len(shingles) - least + 1])
 
 
-SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id binary, group_id long, first array<long>, text binary"
+SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id binary, group_id long, first array<long>"
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document the id of its shingle set and of its group.
 
-    ``first`` and the packed ``text`` are only given where a task meets a set for the first time.
+    ``group_id`` and ``first`` are only given where a task meets a set for the first time.
     """
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank, seen, packer = np.frombuffer(classes.value, np.uint8), set(), zstandard.ZstdCompressor(level=1)
+        rank, seen = np.frombuffer(classes.value, np.uint8), set()
         for batch in batches:
             for at, texts in steps(batch[2]):
                 rows = []
-                for text, shingles in zip(texts, shingle_sets(texts)):
+                for shingles in shingle_sets(texts):
                     name = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                    group = first = packed = None
+                    group = first = None
                     if len(shingles) and name not in seen:
                         seen = seen if len(seen) < SEEN_SETS else set()
                         seen.add(name)
                         first = first_shingles(shingles, rank).view(np.int64)
                         group = int.from_bytes(hashlib.blake2b(first.tobytes() + len(shingles).to_bytes(8), digest_size=8).digest(), signed=True)
-                        packed = packer.compress(text)
-                    rows.append((len(shingles), name, group, first, packed))
-                sizes, names, groups, firsts, packs = zip(*rows)
+                    rows.append((len(shingles), name, group, first))
+                sizes, names, groups, firsts = zip(*rows)
                 yield pa.record_batch(
                     [batch[0].slice(at, len(rows)), batch[1].slice(at, len(rows)), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                     pa.array(groups, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(packs, pa.binary())],
-                    ["doc_id", "text_hash", "n_shingles", "set_id", "group_id", "first", "text"])
+                     pa.array(groups, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "n_shingles", "set_id", "group_id", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(sign, SIGNATURE)
 
@@ -155,29 +152,27 @@ def shared_shingles(signed: DataFrame) -> DataFrame:
     return shared.union(groups.join(sets, "group_id").select("group_id", "set_id", "size", F.lit(0), "size", F.lit(True)))
 
 
-def placed_texts(signed: DataFrame, members: DataFrame) -> DataFrame:
-    """The texts of the sets in ``members``, partitioned by set so that comparing them only moves the pairs."""
-    partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = signed.where("text is not null").select("set_id", "text").repartition(partitions, "set_id")
-    return texts.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text"))
-
-
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of sets whose similarity is at least 0.75."""
+def linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` of sets whose similarity is at least 0.75, by comparing a text of each."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
                 names = [part[c].to_pylist() for c in ("a", "b")]
-                packed = {name: text for c, side in zip(("text_a", "text_b"), names) for name, text in zip(side, part[c].to_pylist())}
-                sets = dict(zip(packed, shingle_sets([unpacker.decompress(t) for t in packed.values()])))
+                texts = {name: text for c, side in zip(("text_a", "text_b"), names) for name, text in zip(side, part[c].cast(pa.binary()).to_pylist())}
+                sets = dict(zip(texts, shingle_sets(list(texts.values()))))
                 keep = []
                 for a, b in zip(*names):
                     both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                     keep.append(100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = settle(pairs, "likely-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = settle(signed.where("group_id is not null").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
+        F.first("text_hash").alias("text_hash")), "wanted-texts")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
+    texts = settle(texts.groupBy("set_id").agg(F.first("text").alias("text")), "compared-texts")
     side = lambda name: texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
     return settle(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary"), "set-links")
 
@@ -231,12 +226,9 @@ def grouped(docs: DataFrame) -> DataFrame:
     """
     signed = settle(signatures(docs), "signatures")
     members = settle(shared_shingles(signed), "shared-shingles")
-    texts = placed_texts(signed, members).persist(StorageLevel.DISK_ONLY)
-    texts.count()  # Spark knows how the texts are partitioned only once they are there.
     shared = settle(members.where("not twins").groupBy("set_id").agg(F.collect_list("shingle").alias("shingles")), "shingles-by-set")
-    links = linked(likely(pairs_with_one(members), shared), texts)
-    links = links.union(linked(likely(remaining_pairs(labelled(members, links)), shared), texts))
-    texts.unpersist()
+    links = linked(likely(pairs_with_one(members), shared), signed, docs)
+    links = links.union(linked(likely(remaining_pairs(labelled(members, links)), shared), signed, docs))
     labels = settle(components(links), "set-components")
     rows = signed.select("doc_id", "text_hash", "n_shingles", "set_id")
     rows = rows.join(labels, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "set_id"))
