@@ -9,6 +9,7 @@ offsets, and cumulative sums run only within a bucket.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,3 +203,37 @@ def grouped_roc_auc(preds: DataFrame, groups: list[str], label: str = "label", p
     s = s.withColumn("_nb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
     return s.groupBy(*groups).agg(
         (F.sum(F.col("_p") * (F.col("_nb") + F.col("_n") / 2.0)) / (F.sum("_p") * F.sum("_n"))).alias("roc_auc"))
+
+
+def pair_auc(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> float:
+    """Share of pairs of an ``a`` row and a ``b`` row in which the first has the higher score; equal scores count half.
+
+    ``a`` and ``b`` count the rows at each entry of ``score``.
+    """
+    place = np.unique(score, return_inverse=True)[1]
+    a, b = np.bincount(place, a), np.bincount(place, b)
+    return float((a * (np.cumsum(b) - b / 2)).sum() / (a.sum() * b.sum()))
+
+
+def multiclass_metrics(counts: np.ndarray, shares: np.ndarray) -> dict[str, float | None]:
+    """Accuracy, averaged precision, recall and F1, and the four forms of ROC AUC over several classes.
+
+    Both have a row per distinct prediction and a column per class: how many rows
+    of the class got the prediction, and the probabilities that it gives.
+    """
+    predicted, classes = shares.argmax(axis=1), range(counts.shape[1])
+    table = np.array([counts[predicted == p].sum(axis=0) for p in classes]).T  # actual x predicted
+    hits, actual, chosen = table.diagonal(), table.sum(axis=1), table.sum(axis=0)
+    n = counts.sum()
+    divided = lambda x, y: np.divide(x, y, out=np.zeros(len(x)), where=y > 0)
+    precision, recall = divided(hits, chosen), divided(hits, actual)
+    out: dict[str, float | None] = {"accuracy": float(hits.sum() / n), "balanced_accuracy": float(recall.mean())}
+    for name, values in (("precision", precision), ("recall", recall), ("f1", divided(2 * precision * recall, precision + recall))):
+        out |= {f"{name}_micro": out["accuracy"], f"{name}_macro": float(values.mean()), f"{name}_weighted": float(values @ actual / n)}
+    one = [pair_auc(counts[:, g], np.delete(counts, g, axis=1).sum(axis=1), shares[:, g]) for g in classes] if len(classes) > 1 else []
+    pairs = [(g, h) for g in classes for h in classes if g < h]
+    two = [(pair_auc(counts[:, g], counts[:, h], shares[:, g]) + pair_auc(counts[:, h], counts[:, g], shares[:, h])) / 2 for g, h in pairs]
+    for name, values, weights in (("ovr", one, list(actual)), ("ovo", two, [actual[g] + actual[h] for g, h in pairs])):
+        out |= {f"roc_auc_{name}": float(np.mean(values)) if values else None,
+                f"roc_auc_{name}_weighted": float(np.average(values, weights=weights)) if values else None}
+    return out

@@ -162,6 +162,43 @@ def bureau_applicant_features(bureau: DataFrame, bb_summary: DataFrame, applicat
     return per_applicant.join(applications.select("SK_ID_CURR"), on="SK_ID_CURR", how="left_semi")
 
 
+def outside_credit_features(bureau: DataFrame) -> DataFrame:
+    """Per outside credit its planned and actual term, implied interest rate and debt ratios, from repaired end dates."""
+    months = lambda end: F.bround((F.col(end) - F.col("DAYS_CREDIT")) / 365.0 * 12.0, 1)
+    debt, limit, planned = F.col("AMT_CREDIT_SUM_DEBT"), F.col("AMT_CREDIT_SUM_LIMIT"), F.col("planned_term_months")
+    terms = repair_bureau_dates(bureau).withColumns({
+        "planned_term_months": months("DAYS_CREDIT_ENDDATE"), "actual_term_months": months("DAYS_ENDDATE_FACT")})
+    plain = safe_div(debt, planned)
+    return terms.select(
+        "SK_ID_BUREAU", "SK_ID_CURR", "planned_term_months", "actual_term_months",
+        F.coalesce(planned - F.col("actual_term_months"), F.lit(0.0)).alias("term_change_months"),
+        plain.alias("plain_annuity"), safe_div(F.col("AMT_ANNUITY") - plain, plain).alias("int_rate"),
+        safe_div("AMT_ANNUITY", debt).alias("annuity_debt_ratio"), safe_div(limit - debt, planned).alias("free_limit_per_month"),
+        safe_div(debt, limit).alias("debt_limit_ratio"), safe_div(debt, "AMT_CREDIT_SUM").alias("debt_sum_ratio"))
+
+
+def request_fields(applications: DataFrame, prev: DataFrame, bureau: DataFrame) -> DataFrame:
+    """Every applicant with the fields that scoring requests carry: own values, and means over earlier and outside credits."""
+    plain = safe_div("AMT_CREDIT", "CNT_PAYMENT")
+    rate = safe_div(F.col("AMT_ANNUITY") - plain, plain)
+    earlier = prev.groupBy("SK_ID_CURR").agg(
+        F.avg(safe_div("AMT_ANNUITY", "AMT_CREDIT")).alias("AMT_ANNUITY_CREDIT_ratio_prev"),
+        F.avg(safe_div("AMT_GOODS_PRICE", "AMT_CREDIT")).alias("AMT_GOODS_PRICE_CREDIT_ratio_prev"),
+        F.avg("HOUR_APPR_PROCESS_START").alias("HOUR_APPR_PROCESS_START_prev"),
+        *[F.avg(c).alias(c) for c in ("SELLERPLACE_AREA", "DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION")],
+        F.avg(rate).alias("int_rate_plain"), F.avg(rate - F.col("RATE_INTEREST_PRIMARY")).alias("int_rate_plain_diff"))
+    outside = outside_credit_features(bureau).groupBy("SK_ID_CURR").agg(
+        F.avg("actual_term_months").alias("TERM_ACTUAL_months"), F.avg("int_rate").alias("int_rate"),
+        F.avg("debt_limit_ratio").alias("AMT_CREDIT_DEBT_LIMIT_RATIO"))
+    own = applications.select("SK_ID_CURR", safe_div("AMT_ANNUITY", "AMT_CREDIT").alias("AMT_ANNUITY_CREDIT_ratio"),
+                              "AMT_GOODS_PRICE", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3")
+    return own.join(earlier, "SK_ID_CURR", "left").join(outside, "SK_ID_CURR", "left").select(
+        "SK_ID_CURR", "AMT_ANNUITY_CREDIT_ratio", "AMT_ANNUITY_CREDIT_ratio_prev", "AMT_CREDIT_DEBT_LIMIT_RATIO", "AMT_GOODS_PRICE",
+        "AMT_GOODS_PRICE_CREDIT_ratio_prev", "DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION", "EXT_SOURCE_1", "EXT_SOURCE_2",
+        "EXT_SOURCE_3", "HOUR_APPR_PROCESS_START_prev", "SELLERPLACE_AREA", "TERM_ACTUAL_months", "int_rate", "int_rate_plain",
+        "int_rate_plain_diff")
+
+
 def unknown_applicants(child: DataFrame, applications: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
     """Rows of ``child`` whose applicant is absent from ``applications``."""
     return child.join(applications.select(key), on=key, how="left_anti")

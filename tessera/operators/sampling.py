@@ -107,12 +107,31 @@ def fold_assignment(df: DataFrame, label: str, key: str, k: int = 5, repeats: in
 
 
 def class_balance_weights(df: DataFrame, label: str) -> DataFrame:
-    """Adds balanced_weight = n / (k n_c) and sampler_weight = 1 / n_c for labelled rows."""
+    """Adds balanced_weight = n / (k n_c) and sampler_weight = 1 / n_c for labelled rows.
+
+    The few classes' weights enter as constants, so no row is moved.
+    """
     rows = df.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    stats = counts.agg(F.sum("_nc"), F.count(F.lit(1))).first()
-    n, k = stats[0] or 0, stats[1] or 0
-    return rows.join(counts, on=label).withColumns({
-        "balanced_weight": F.lit(float(n)) / (F.lit(float(k)) * F.col("_nc")),
-        "sampler_weight": F.lit(1.0) / F.col("_nc"),
-    }).drop("_nc")
+    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    n, k = sum(counts.values()), len(counts)
+    size = F.element_at(F.create_map(*[F.lit(x) for c in counts.items() for x in c]), F.col(label)) if counts else F.lit(None).cast("bigint")
+    return rows.withColumns({"balanced_weight": F.lit(float(n)) / (F.lit(float(k)) * size), "sampler_weight": F.lit(1.0) / size})
+
+
+def class_balanced_resample(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFrame:
+    """Labelled rows with ``draws``: how often each is drawn, with replacement, when every class is equally likely.
+
+    There are as many draws as rows. Draw i hashes to a class and to a place among
+    the class's rows, which are in hash order, so only keys and seed decide.
+    """
+    rows = hash_ranks(df.where(F.col(label).isNotNull()).select(key, label), [label], [key], seed, "place", "size", purpose="resample")
+    sizes = sorted((r[label], r["count"]) for r in rows.groupBy(label).count().collect())
+    if not sizes:
+        return rows.select(key, label, F.lit(0).cast("bigint").alias("draws"))
+    total = sum(n for _, n in sizes)
+    classes = F.array(*[F.struct(F.lit(c).alias("of"), F.lit(n).alias("n")) for c, n in sizes])
+    u = [unit_hash(["id"], seed, purpose) for purpose in ("resample class", "resample row")]
+    drawn = df.sparkSession.range(total).select(F.get(classes, F.floor(u[0] * len(sizes)).cast("int")).alias("c"), u[1].alias("u"))
+    drawn = drawn.groupBy(F.col("c.of").alias("of"), (F.floor(F.col("u") * F.col("c.n")) + 1).alias("at")).agg(F.count("*").alias("draws"))
+    return rows.join(drawn, (F.col(label) == F.col("of")) & (F.col("place") == F.col("at")), "left").select(
+        key, label, F.coalesce("draws", F.lit(0)).cast("bigint").alias("draws"))

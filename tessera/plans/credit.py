@@ -68,6 +68,17 @@ def previous_applicant_features(spark: SparkSession, base_dir: str) -> DataFrame
                        lambda: rollup.previous_applicant_features(t.previous_application, pos, cc, inst))
 
 
+def outside_credit_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms, implied rate and debt ratios of every outside credit."""
+    return rollup.outside_credit_features(Tables(spark, base_dir).bureau)
+
+
+def request_feature_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields of scoring requests, computed for every applicant."""
+    t = Tables(spark, base_dir)
+    return rollup.request_fields(t.applications, t.previous_application, t.bureau)
+
+
 def concurrently(tasks):
     """Run independent Spark actions from a few driver threads, so small jobs share the executors."""
     from concurrent.futures import ThreadPoolExecutor
@@ -106,6 +117,38 @@ def applicant_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, "applicant_feature_table", base_dir, build)
 
 
+OUTSIDE_CREDIT_FEATURES_SQL = """
+WITH r AS (SELECT *,
+  CASE WHEN DAYS_CREDIT_ENDDATE < -10950 AND DAYS_ENDDATE_FACT IS NOT NULL
+    THEN greatest(DAYS_CREDIT_ENDDATE, DAYS_ENDDATE_FACT) ELSE DAYS_CREDIT_ENDDATE END AS planned_end,
+  CASE WHEN DAYS_ENDDATE_FACT < -10950 AND DAYS_CREDIT_ENDDATE IS NOT NULL
+    THEN greatest(DAYS_CREDIT_ENDDATE, DAYS_ENDDATE_FACT) ELSE DAYS_ENDDATE_FACT END AS actual_end FROM bureau),
+t AS (SELECT *, round_even((planned_end - DAYS_CREDIT) / 365.0 * 12.0, 1) AS planned,
+  round_even((actual_end - DAYS_CREDIT) / 365.0 * 12.0, 1) AS actual FROM r),
+p AS (SELECT *, AMT_CREDIT_SUM_DEBT / nullif(planned, 0) AS plain FROM t)
+SELECT SK_ID_BUREAU, SK_ID_CURR, planned AS planned_term_months, actual AS actual_term_months,
+  coalesce(planned - actual, 0) AS term_change_months, plain AS plain_annuity,
+  (AMT_ANNUITY - plain) / nullif(plain, 0) AS int_rate, AMT_ANNUITY / nullif(AMT_CREDIT_SUM_DEBT, 0) AS annuity_debt_ratio,
+  (AMT_CREDIT_SUM_LIMIT - AMT_CREDIT_SUM_DEBT) / nullif(planned, 0) AS free_limit_per_month,
+  AMT_CREDIT_SUM_DEBT / nullif(AMT_CREDIT_SUM_LIMIT, 0) AS debt_limit_ratio,
+  AMT_CREDIT_SUM_DEBT / nullif(AMT_CREDIT_SUM, 0) AS debt_sum_ratio FROM p
+"""
+
+REQUEST_FEATURE_MAPPING_SQL = f"""
+WITH o AS (SELECT SK_ID_CURR, avg(actual_term_months) AS term, avg(int_rate) AS int_rate, avg(debt_limit_ratio) AS debt
+  FROM ({OUTSIDE_CREDIT_FEATURES_SQL}) GROUP BY 1),
+v AS (SELECT *, (AMT_ANNUITY - AMT_CREDIT / nullif(CNT_PAYMENT, 0)) / nullif(AMT_CREDIT / nullif(CNT_PAYMENT, 0), 0) AS rate
+  FROM previous_application),
+e AS (SELECT SK_ID_CURR, avg(AMT_ANNUITY / nullif(AMT_CREDIT, 0)) AS annuity, avg(AMT_GOODS_PRICE / nullif(AMT_CREDIT, 0)) AS goods,
+  avg(DAYS_FIRST_DUE) AS first_due, avg(DAYS_LAST_DUE_1ST_VERSION) AS last_due, avg(HOUR_APPR_PROCESS_START) AS hour,
+  avg(SELLERPLACE_AREA) AS area, avg(rate) AS rate, avg(rate - RATE_INTEREST_PRIMARY) AS diff FROM v GROUP BY 1)
+SELECT a.SK_ID_CURR, AMT_ANNUITY / nullif(AMT_CREDIT, 0) AS AMT_ANNUITY_CREDIT_ratio, annuity AS AMT_ANNUITY_CREDIT_ratio_prev,
+  debt AS AMT_CREDIT_DEBT_LIMIT_RATIO, AMT_GOODS_PRICE, goods AS AMT_GOODS_PRICE_CREDIT_ratio_prev, first_due AS DAYS_FIRST_DUE,
+  last_due AS DAYS_LAST_DUE_1ST_VERSION, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3, hour AS HOUR_APPR_PROCESS_START_prev,
+  area AS SELLERPLACE_AREA, term AS TERM_ACTUAL_months, int_rate, rate AS int_rate_plain, diff AS int_rate_plain_diff
+FROM applications a LEFT JOIN e USING (SK_ID_CURR) LEFT JOIN o USING (SK_ID_CURR)
+"""
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each credit query returns; tests compare the jobs with it.
 

@@ -53,6 +53,25 @@ def class_balance_weights(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                  "sampler_weight")
 
 
+def class_balanced_resample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """How often each labelled applicant is drawn when every class is equally likely; the drawn rows are written."""
+    apps = Tables(spark, base_dir).applications.select("SK_ID_CURR", "TARGET")
+    drawn = sampling.class_balanced_resample(apps, "TARGET", "SK_ID_CURR", seed)
+    side_output(spark, "class_balanced_resample/drawn", base_dir,
+                drawn.where("draws > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("draws").cast("int")))).drop("draws", "copy"))
+    return drawn
+
+
+def multiclass_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics over loan grades, each predicted from the grades' shares among loans of equal credit score."""
+    # One row per credit score, whose scale is fixed, so the counts are few whatever the number of loans.
+    counts = (accepted_loan_cleaning(spark, base_dir).where("grade is not null and fico_range_low is not null")
+              .groupBy("fico_range_low").pivot("grade").count().drop("fico_range_low").na.fill(0))
+    table = counts.select(*sorted(counts.columns)).toPandas().to_numpy(float)
+    values = metrics.multiclass_metrics(table, table / table.sum(axis=1, keepdims=True)) if table.size else {}
+    return spark.createDataFrame(list(values.items()), "metric string, value double")
+
+
 def train_statistic_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls filled with labelled-applicant medians (numbers) and most frequent values (text)."""
     apps = Tables(spark, base_dir).applications

@@ -15,14 +15,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import NO_DATE, safe_div, unit_hash
-from tessera.operators import metrics, sampling
+from tessera.functions.columns import sentinel_to_null, unit_hash
+from tessera.operators import metrics, rollup, sampling
 from tessera.operators.models import (
     Ensemble, ScoringModel, fit_estimator, poisson_weight, train_scoring_model, with_vector,
 )
 from tessera.operators.preprocess import fit_feature_matrix
 from tessera.plans.cleaning import history_cohorts
-from tessera.plans.credit import applicant_feature_table
 from tessera.plans.evaluation import MATRIX_CATEGORICAL, MATRIX_NUMERIC
 from tessera.plans.loans import accepted_loan_cleaning, acceptance_training_set, loan_status_training_set
 from tessera.plans.store import materialize, side_output, table_location
@@ -57,32 +56,11 @@ def _with_weights(df: DataFrame, label: str) -> DataFrame:
 def request_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every applicant with the model inputs under the names scoring requests use, plus cohort."""
     t = Tables(spark, base_dir)
-    prev = t.previous_application.withColumns({c: F.when(F.col(c) == NO_DATE, F.lit(None)).otherwise(F.col(c))
-                                               for c in ("DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION")})
-    plain = safe_div("AMT_CREDIT", "CNT_PAYMENT")
-    implied = safe_div(F.col("AMT_ANNUITY") - plain, plain)
-    per_prev = prev.groupBy("SK_ID_CURR").agg(
-        F.avg(safe_div("AMT_GOODS_PRICE", "AMT_CREDIT")).alias("AMT_GOODS_PRICE_CREDIT_ratio_prev"),
-        F.avg("DAYS_FIRST_DUE").alias("DAYS_FIRST_DUE"),
-        F.avg("DAYS_LAST_DUE_1ST_VERSION").alias("DAYS_LAST_DUE_1ST_VERSION"),
-        F.avg("HOUR_APPR_PROCESS_START").alias("HOUR_APPR_PROCESS_START_prev"),
-        F.avg(F.when(F.col("SELLERPLACE_AREA") >= 0, F.col("SELLERPLACE_AREA"))).alias("SELLERPLACE_AREA"),
-        F.avg("RATE_INTEREST_PRIMARY").alias("int_rate"),
-        F.avg(implied - F.col("RATE_INTEREST_PRIMARY")).alias("int_rate_plain_diff"))
-    table = applicant_feature_table(spark, base_dir).select(
-        "SK_ID_CURR", "TARGET", F.col("annuity_credit_ratio").alias("AMT_ANNUITY_CREDIT_ratio"),
-        F.col("mean_annuity_credit_ratio").alias("AMT_ANNUITY_CREDIT_ratio_prev"),
-        F.col("mean_debt_ratio").alias("AMT_CREDIT_DEBT_LIMIT_RATIO"),
-        F.col("mean_planned_term_months").alias("TERM_ACTUAL_months"),
-        F.col("mean_implied_rate").alias("int_rate_plain"))
-    apps = t.applications.select("SK_ID_CURR", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "AMT_INCOME_TOTAL",
-                                 "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_ID_PUBLISH", "EXT_SOURCE_1", "EXT_SOURCE_2",
-                                 "EXT_SOURCE_3", *APP_ONLY_TEXT)
-    apps = apps.withColumn("DAYS_EMPLOYED", F.when(F.col("DAYS_EMPLOYED") == NO_DATE, F.lit(None))
-                           .otherwise(F.col("DAYS_EMPLOYED")))
+    fields = rollup.request_fields(t.applications, t.previous_application, t.bureau)
+    apps = t.applications.select("SK_ID_CURR", "TARGET", "AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TOTAL", "DAYS_BIRTH",
+                                 sentinel_to_null("DAYS_EMPLOYED").alias("DAYS_EMPLOYED"), "DAYS_ID_PUBLISH", *APP_ONLY_TEXT)
     cohorts = history_cohorts(spark, base_dir).select("SK_ID_CURR", "cohort")
-    rows = (table.join(apps, on="SK_ID_CURR").join(per_prev, on="SK_ID_CURR", how="left")
-            .join(cohorts, on="SK_ID_CURR")
+    rows = (apps.join(fields, on="SK_ID_CURR").join(cohorts, on="SK_ID_CURR")
             .withColumn("REGION_RATING_CLIENT", F.lit(None).cast("double")))
     return materialize(spark, "model_inputs/request_features", base_dir, lambda: rows)
 

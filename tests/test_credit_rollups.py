@@ -43,3 +43,8 @@ def test_applicant_table_on_odd_rows(spark, odd):
     got = credit.applicant_feature_table(spark, odd)
     apps = spark.read.parquet(odd + "/applications.parquet")
     assert got.count() == apps.count()
+
+
+def test_outside_credits_and_request_fields_match_sql(spark, sf001, duck_sf001):
+    assert_same(credit.outside_credit_features(spark, sf001), duck_sf001.sql(credit.OUTSIDE_CREDIT_FEATURES_SQL), key=["SK_ID_BUREAU"])
+    assert_same(credit.request_feature_mapping(spark, sf001), duck_sf001.sql(credit.REQUEST_FEATURE_MAPPING_SQL), key=["SK_ID_CURR"])

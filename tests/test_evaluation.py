@@ -139,3 +139,30 @@ def test_residual_bins_cover_all_rows(spark, sf001):
 def test_majority_baseline_predicts_train_majority(spark, sf001):
     out = ev.majority_baseline(spark, sf001)
     assert {r.predicted for r in out.collect()} == {0}
+
+
+def test_resample_draws_classes_alike(spark):
+    df = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(3000)] + [(9999, None)], "id long, y int")
+    got = sampling.class_balanced_resample(df, "y", "id", seed=5)
+    rows = {r.id: r.draws for r in got.collect()}
+    assert len(rows) == 3000 and sum(rows.values()) == 3000
+    assert abs(sum(n for i, n in rows.items() if i % 10 == 0) - 1500) <= 4 * (3000 / 4) ** 0.5
+    assert {r.id: r.draws for r in sampling.class_balanced_resample(df.repartition(7), "y", "id", seed=5).collect()} == rows
+    assert {r.id: r.draws for r in sampling.class_balanced_resample(df, "y", "id", seed=6).collect()} != rows
+
+
+def test_multiclass_metrics_by_hand():
+    counts = np.array([[3.0, 1.0, 0.0], [1.0, 2.0, 1.0], [0.0, 1.0, 4.0]])
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    got = metrics.multiclass_metrics(counts, shares)
+    rows = [(c, shares[i]) for i in range(3) for c in range(3) for _ in range(int(counts[i, c]))]
+
+    def auc(a, b, g):
+        pairs = [(x[g], y[g]) for c, x in rows if c in a for d, y in rows if d in b]
+        return sum((x > y) + (x == y) / 2 for x, y in pairs) / len(pairs)
+
+    assert math.isclose(got["accuracy"], 9 / 13) and math.isclose(got["recall_macro"], (3 / 4 + 2 / 4 + 4 / 5) / 3)
+    assert math.isclose(got["roc_auc_ovr"], np.mean([auc({g}, {0, 1, 2} - {g}, g) for g in range(3)]))
+    two = {(g, h): (auc({g}, {h}, g) + auc({h}, {g}, h)) / 2 for g, h in ((0, 1), (0, 2), (1, 2))}
+    size = counts.sum(axis=0)
+    assert math.isclose(got["roc_auc_ovo_weighted"], np.average(list(two.values()), weights=[size[g] + size[h] for g, h in two]))
