@@ -46,6 +46,9 @@ KINDS = (
 #: Parts belong together when they start within so many characters of each other.
 REACH = 240
 PLACEHOLDER = "[secret]"
+MATCHES = "array<struct<kind:int,place:int,gap:int,match:string>>"
+#: Every match has one of these, and most texts have none.
+HINT = r"[:=]|AKIA|[0-9a-f]{32}|[A-Za-z0-9+/_-]{32}"
 
 
 def cut_out(text: Column, number: int, kind: Kind) -> Column:
@@ -53,7 +56,7 @@ def cut_out(text: Column, number: int, kind: Kind) -> Column:
     gaps, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), 0)
     found = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda x, i: F.struct(
         F.lit(number).alias("kind"), i.alias("place"), F.length(x["gap"]).alias("gap"), x["match"].alias("match")))
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.slice(found, 1, 0))
+    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(MATCHES))
 
 
 def row_id(key: str, text: Column) -> Column:
@@ -63,7 +66,8 @@ def row_id(key: str, text: Column) -> Column:
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its ``id`` (key and text hash) and all ``matches``."""
     body = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(row_id(key, F.col(text)).alias("id"), F.concat(*[cut_out(body, n, k) for n, k in enumerate(KINDS)]).alias("matches"))
+    found = F.concat(*[cut_out(body, n, k) for n, k in enumerate(KINDS)])
+    return docs.select(row_id(key, F.col(text)).alias("id"), F.when(body.rlike(HINT), found).otherwise(F.array().cast(MATCHES)).alias("matches"))
 
 
 def parts(found: DataFrame) -> DataFrame:
@@ -163,5 +167,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length(clean).cast(docs.schema["n_chars"].dataType))
     rows = docs.select(F.struct("*").alias("doc"), row_id("doc_id", F.col("text")).alias("id"))
-    return rows.join(spans, F.col("id") == F.col("of"), "left").select(
-        F.when(F.col("of").isNotNull(), doc).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    hinted = F.coalesce(text.rlike(HINT), F.lit(False))
+    cleaned = rows.where(hinted).join(spans, F.col("id") == F.col("of"), "left").select(
+        F.when(F.col("of").isNotNull(), doc).otherwise(F.col("doc")).alias("doc"))
+    return rows.where(~hinted).select("doc").union(cleaned).select("doc.*")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.membership import maybe_among
 from tessera.llm.shingles import shingle_sets
 from tessera.llm.tables import read_table, settle
 
@@ -171,8 +172,8 @@ def linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = settle(signed.where("group_id is not null").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
         F.first("text_hash").alias("text_hash")), "wanted-texts")
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
-    texts = settle(texts.groupBy("set_id").agg(F.first("text").alias("text")), "compared-texts")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where(maybe_among(wanted.select("text_hash"))(F.col("text_hash")))
+    texts = settle(texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("set_id", "text"), "compared-texts")
     side = lambda name: texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
     return settle(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary"), "set-links")
 
@@ -255,6 +256,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     spare = settle(rows.join(kept, "component_id").groupBy(row.alias("row")).agg(
         F.first(row == F.col("kept")).alias("kept"), F.count("*").alias("times")).where("not kept or times > 1"), "spare-documents")
     named = docs.select(F.struct("*").alias("doc"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row"))
-    alone = named.join(spare, "row", "left_anti").select("doc")
-    repeated = named.join(spare.where("kept"), "row", "left_semi").dropDuplicates(["row"]).select("doc")
-    return alone.union(repeated).select("doc.*")
+    named = named.withColumn("suspect", maybe_among(spare.select(F.xxhash64("row")))(F.xxhash64("row")))
+    suspects = named.where("suspect")
+    alone = suspects.join(spare, "row", "left_anti").select("doc")
+    repeated = suspects.join(spare.where("kept"), "row", "left_semi").dropDuplicates(["row"]).select("doc")
+    return named.where("not suspect").select("doc").union(alone).union(repeated).select("doc.*")
