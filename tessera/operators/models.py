@@ -129,12 +129,18 @@ class Ensemble:
     threshold: float = 0.5
 
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        out = None
-        for i, m in enumerate(self.members):
-            s = m.score(df, keep).withColumnRenamed("score", f"_s{i}")
-            out = s if out is None else out.join(s, on=list(keep))
-        avg = sum((F.col(f"_s{i}") for i in range(len(self.members))), F.lit(0.0)) / len(self.members)
-        return out.select(*keep, avg.alias("score"))
+        """Each member adds its score to the same rows, so none are joined; members with equal preprocessing share it."""
+        by_prep: dict[str, list[ScoringModel]] = {}
+        for m in self.members:
+            by_prep.setdefault(m.prep.to_json(), []).append(m)
+        out, names = df, []
+        for members in by_prep.values():
+            out = with_vector(out, members[0].prep, out.columns)
+            for m in members:
+                names.append(f"_s{len(names)}")
+                out = m.model.transform(out).select(*out.columns, score_column(m.kind).alias(names[-1]))
+            out = out.drop("fv", "features")
+        return out.select(*keep, (sum(map(F.col, names), F.lit(0.0)) / len(names)).alias("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(json.dumps({"members": len(self.members), "threshold": self.threshold}),)],
