@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_table, settle, words_of
+from tessera.llm.tables import read_table, rows_from, settle, words_of
 
 #: Words in a window when looking for passages that a text repeats.
 WINDOW = 8
@@ -130,4 +130,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     They are measured twice, which costs less than writing and moving their texts.
     """
     rates = settle(host_rates(measure(docs.select("source", "text"))), "host-rates")
-    return judge(measure(docs), rates).where("kept").select("doc.*")
+    judged = judge(measure(docs), rates)
+    return rows_from(judged, F.when(F.col("kept"), F.array("doc")), "good").select("good.*")

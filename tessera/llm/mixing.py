@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import count_words, read_table, settle
+from tessera.llm.tables import count_words, read_table, rows_from, settle
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No source gives more than this many times its size.
@@ -135,13 +135,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     They are weighed twice, which costs less than writing and moving their texts.
     """
     plan = plan_mix(settle(weigh(docs).drop("doc"), "weighed-documents"))
-    taken = mix(weigh(docs), plan).where("taken > 0")
-    whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
+    taken, size = mix(weigh(docs), plan), F.greatest("size", F.lit(1))
+    whole, rest = F.floor(F.col("taken") / size), F.col("taken") % size
     words = F.regexp_extract_all(F.col("doc")["text"], F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), 0)
-    start = F.array_join(F.slice(words, 1, rest.cast("int")), "")
-    copies = F.concat(F.array_repeat(F.lit(False), whole.cast("int")), F.when(rest > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    start = F.array_join(F.slice(words, 1, F.col("rest").cast("int")), "")
+    copies = F.concat(F.array_repeat(F.lit(False), F.col("whole").cast("int")), F.when(F.col("rest") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
     text = F.when(F.col("cut"), start).otherwise(F.col("doc")["text"])
-    rows = taken.withColumn("cut", F.explode(copies)).withColumn("doc", F.col("doc").withField("text", text))
+    rows = rows_from(taken.withColumns({"whole": whole, "rest": rest}), copies, "cut").withColumn("doc", F.col("doc").withField("text", text))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("doc", F.col("doc").withField("n_chars", F.length(F.col("doc")["text"]).cast(docs.schema["n_chars"].dataType)))
     return rows.select("doc.*")

@@ -38,6 +38,15 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_from(df: DataFrame, values: Column, name: str) -> DataFrame:
+    """One row per element of ``values``, as column ``name``; rows without any are left out.
+
+    Unlike a filter, this is never moved below the columns that it depends on,
+    where it would compute them a second time for each mention.
+    """
+    return df.withColumn(name, F.explode_outer(values)).where(F.col(name).isNotNull())
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; no text has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), lambda w: w != "")
