@@ -4,19 +4,30 @@ Standardised points fall into cubic cells of side h. A query point is
 compared only with training points in its own and the adjacent cells, which
 hold every point within distance h of it. When the k-th nearest candidate
 lies within h the answer is exact; queries not settled that way are searched
-again with wider cells (4h, then 32h). Each pass is an equi-join on the cell
-key followed by a top-k window per query, whose size is bounded by the
-density of the adjacent cells.
+again with wider cells, until each is settled or the adjacent cells hold every
+training point. Each pass is an equi-join on the cell key followed by a top-k
+window per query, whose size is bounded by the density of the adjacent cells;
+only the few queries far from all training points reach the widest cells.
 """
 
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_dir
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to shared storage and read back, so that the plan of each search does not hold all earlier ones."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/neighbours-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def _cells(cols: Sequence[str], h: float) -> list[F.Column]:
     return [F.floor(F.col(c) / F.lit(h)).cast("long") for c in cols]
@@ -50,24 +61,38 @@ def knn_candidates(queries: DataFrame, train: DataFrame, cols: Sequence[str], k:
         .drop("_r", "_n", "_kd")
 
 
+def _reach(queries: DataFrame, train: DataFrame, cols: Sequence[str]) -> float:
+    """A cell width at which the cells adjacent to any query hold every training row."""
+    ends = [f(c) for c in cols for f in (F.min, F.max)]
+    q, t = queries.agg(*ends).first(), train.agg(*ends).first()
+    if q[0] is None or t[0] is None:
+        return 0.0
+    return 1.001 * max(max(q[i + 1] - t[i], t[i + 1] - q[i]) for i in range(0, len(ends), 2))
+
+
 def knn_neighbours(queries: DataFrame, train: DataFrame, cols: Sequence[str], k: int = 5,
-                   metric: str = "euclidean", levels: Sequence[float] = (1.0, 4.0, 32.0)) -> DataFrame:
-    """The k nearest training rows per query (ties by the training row's hash), searched level by level."""
+                   metric: str = "euclidean", widen: float = 4.0) -> DataFrame:
+    """The k nearest training rows per query (ties by the training row's hash), all of them if there are fewer.
+
+    Queries that a search leaves unsettled are searched again with cells ``widen`` times as wide.
+    """
+    pending, train = _written(queries), _written(train)
     n = max(1, train.count())
-    h0 = min(6.0, max(0.05, (2.0 * k * 6.0 ** len(cols) / n) ** (1.0 / len(cols))))
-    pending = queries
+    h = min(6.0, max(0.05, (2.0 * k * 6.0 ** len(cols) / n) ** (1.0 / len(cols))))
+    reach = _reach(pending, train, cols)
     found = None
-    for i, mult in enumerate(levels):
-        cand = knn_candidates(pending, train, cols, k, h0 * mult, metric).cache()
-        last = i == len(levels) - 1
+    while True:
+        cand = _written(knn_candidates(pending, train, cols, k, h, metric))
+        last = h >= reach
         done = cand if last else cand.where(F.col("settled"))
         found = done if found is None else found.unionByName(done)
         if last:
             break
         settled_ids = cand.where(F.col("settled")).select("qid").distinct()
-        pending = pending.join(settled_ids, on="qid", how="left_anti")
+        pending = _written(pending.join(settled_ids, on="qid", how="left_anti"))
         if pending.limit(1).count() == 0:
             break
+        h *= widen
     return found.drop("settled")
 
 

@@ -43,6 +43,21 @@ def test_knn_matches_brute_force(spark):
         assert got[qq[0]] == {train[j][0] for j in best}
 
 
+def test_knn_finds_neighbours_of_far_queries(spark):
+    rng = np.random.default_rng(6)
+    pts = np.vstack([rng.normal(size=(300, 2)), [[90.0, 0.0], [400.0, 5.0], [-3000.0, 2.0]]])
+    far = np.array([[100.0, 0.0], [700.0, -700.0], [-2000.0, 0.0], [0.0, 0.0]])
+    t = spark.createDataFrame([(i, float(i % 2), i, *map(float, x)) for i, x in enumerate(pts)],
+                              "tid long, y double, tie long, a double, b double")
+    q = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(far)], "qid long, a double, b double")
+    got = {}
+    for r in NB.knn_neighbours(q, t, ["a", "b"], 3).collect():
+        got.setdefault(r.qid, set()).add(r.tid)
+    assert got == {i: set(np.argsort(np.hypot(*(pts - x).T))[:3].tolist()) for i, x in enumerate(far)}
+    few = NB.knn_neighbours(q, t.where("tid >= 301"), ["a", "b"], 3)
+    assert {(r.qid, r["count"]) for r in few.groupBy("qid").count().collect()} == {(i, 2) for i in range(4)}
+
+
 def test_linear_classifiers_score_each_test_row_once(spark, sf001):
     out = modelling.linear_classifiers(spark, sf001)
     parts = modelling.applicant_model_rows(spark, sf001)
