@@ -121,7 +121,7 @@ def standardise_on(train: DataFrame, rows: DataFrame, cols: Sequence[str]) -> tu
 
 
 def impute_nearest(df: DataFrame, key: str, cols: Sequence[str], block: str, k: int = 3,
-                   levels: Sequence[float] = (1.0, 8.0, 64.0)) -> DataFrame:
+                   widen: float = 8.0) -> DataFrame:
     """Fill each null of ``cols`` with the mean over the k nearest donors that have the column.
 
     Distance between rows u and v: sqrt(p/q x sum of squared differences over the
@@ -129,8 +129,9 @@ def impute_nearest(df: DataFrame, key: str, cols: Sequence[str], block: str, k:
     distance. ``block`` is a never-null column among ``cols``: since p/q >= 1,
     |difference in block| never exceeds the distance, so donors within distance h
     all lie in the adjacent cells of width h on ``block``. A fill is exact when its
-    k-th donor is within h; unsettled rows are searched again with wider cells.
-    Ties go to the smaller key.
+    k-th donor is within h; unsettled rows are searched again with cells ``widen``
+    times as wide, until each is settled or the cells span the whole column.
+    Fewer than k donors are all used. Ties go to the smaller key.
     """
     p = len(cols)
     lo, hi, n = df.agg(F.min(block), F.max(block), F.count(F.lit(1))).first()
@@ -141,8 +142,8 @@ def impute_nearest(df: DataFrame, key: str, cols: Sequence[str], block: str, k:
         donors = df.where(F.col(c).isNotNull()).select(F.col(key).alias("_dk"), *[F.col(x).alias(f"d_{x}") for x in cols])
         pending = df.where(F.col(c).isNull()).select(F.col(key).alias("_rk"), *[F.col(x).alias(f"r_{x}") for x in cols])
         found = None
-        for i, mult in enumerate(levels):
-            h = h0 * mult
+        h = h0
+        while True:
             d = donors.withColumn("_cell", F.floor(F.col(f"d_{block}") / F.lit(h)).cast("long"))
             r = pending.withColumn("_cell", F.explode(F.array(*[F.floor(F.col(f"r_{block}") / F.lit(h)).cast("long")
                                                                 + F.lit(o) for o in (-1, 0, 1)])))
@@ -156,17 +157,18 @@ def impute_nearest(df: DataFrame, key: str, cols: Sequence[str], block: str, k:
             ranked = pairs.where(q > 0).select("_rk", "_dk", F.col(f"d_{c}").alias("_y"), dist.alias("_d")) \
                 .withColumn("_n", F.row_number().over(Window.partitionBy("_rk").orderBy("_d", "_dk"))) \
                 .where(F.col("_n") <= k)
-            per = ranked.groupBy("_rk").agg(F.avg("_y").alias("_fill"), F.count(F.lit(1)).alias("_m"),
-                                             F.max("_d").alias("_kd")).cache()
-            last = i == len(levels) - 1
+            per = _written(ranked.groupBy("_rk").agg(F.avg("_y").alias("_fill"), F.count(F.lit(1)).alias("_m"),
+                                                      F.max("_d").alias("_kd")))
+            last = h > span
             ok = per if last else per.where((F.col("_m") >= k) & (F.col("_kd") <= F.lit(h)))
             ok = ok.select("_rk", "_fill")
             found = ok if found is None else found.unionByName(ok)
             if last:
                 break
-            pending = pending.join(ok.select("_rk"), on="_rk", how="left_anti")
+            pending = _written(pending.join(ok.select("_rk"), on="_rk", how="left_anti"))
             if pending.limit(1).count() == 0:
                 break
+            h *= widen
         part = found.select(F.col("_rk").alias(key), F.lit(c).alias("_col"), "_fill")
         fills = part if fills is None else fills.unionByName(part)
     wide = fills.groupBy(key).agg(*[F.max(F.when(F.col("_col") == c, F.col("_fill"))).alias(f"_f_{c}") for c in cols])

@@ -58,6 +58,17 @@ def test_knn_finds_neighbours_of_far_queries(spark):
     assert {(r.qid, r["count"]) for r in few.groupBy("qid").count().collect()} == {(i, 2) for i in range(4)}
 
 
+def test_nearest_impute_reaches_donors_of_far_rows(spark):
+    rows = [(i, float(i), float(i % 7)) for i in range(2000)]
+    rows += [(2000, 1e6, None), (2001, 4e5, None), (2002, 3.9e5, 50.0), (2003, 1000.2, None)]
+    df = spark.createDataFrame(rows, "id long, size double, v double")
+    got = {r.id: r.v for r in NB.impute_nearest(df, "id", ["size", "v"], block="size").where("id >= 2000").collect()}
+    far = (50.0 + 1999 % 7 + 1998 % 7) / 3
+    assert np.allclose([got[i] for i in range(2000, 2004)], [far, far, 50.0, (999 % 7 + 1000 % 7 + 1001 % 7) / 3])
+    few = NB.impute_nearest(df.where("id >= 2000"), "id", ["size", "v"], block="size")
+    assert {r.v for r in few.collect()} == {50.0}
+
+
 def test_linear_classifiers_score_each_test_row_once(spark, sf001):
     out = modelling.linear_classifiers(spark, sf001)
     parts = modelling.applicant_model_rows(spark, sf001)
