@@ -74,7 +74,7 @@ def blocks(page: str) -> Iterator[tuple[int, str, list[str]]]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), 0)
             if depth:
                 del open_tags[depth:]
-        elif name in RAW:
+        elif name in RAW and not (name == "svg" and found[3].endswith("/")):  # of these only svg can close itself
             end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not found[3].endswith("/"):

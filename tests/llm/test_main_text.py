@@ -30,6 +30,12 @@ def test_the_article_is_cleaned_and_nothing_else_is_kept():
         "A title One & two three. unbroken é 1 < 2 Last one here."]
 
 
+def test_text_after_a_self_closed_drawing_is_kept():
+    text = "A title The first paragraph of it. The second paragraph."
+    for drawing in ("<svg/>", '<svg class="line" width="9" />', "<svg><text>Not this.</text></svg>"):
+        assert extract(PAGE.format(f"<p>The first paragraph of it.</p>{drawing}<p>The second paragraph.</p>")) == [text]
+
+
 def test_cut_off_odd_and_empty_pages():
     whole = PAGE.format("<p>The first paragraph of it.</p><p>The second paragraph.</p>")
     cut = whole[:whole.index("second") + 3]
