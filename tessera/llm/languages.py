@@ -101,11 +101,14 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", key: str
         for frame in frames:
             for body, name in zip(frame["text"], frame["language"]):
                 sums[name] = sums.get(name, 0) + np.bincount(gram_cells(body), minlength=CELLS)
-        yield pd.DataFrame({"language": list(sums), "counts": [np.asarray(c, np.int64).tobytes() for c in sums.values()]})
+        for name, counts in sums.items():
+            cells = np.flatnonzero(counts)
+            yield pd.DataFrame({"language": name, "cell": cells, "n": counts[cells]})
 
+    counted = sample.select("text", "language").mapInPandas(count, "language string, cell long, n long").groupBy("language", "cell").agg(F.sum("n").alias("n"))
     totals = np.full((CELLS, len(languages)), 0.2)
-    for name, counts in sample.coalesce(8).select("text", "language").mapInPandas(count, "language string, counts binary").toLocalIterator():
-        totals[:, languages.index(name)] += np.frombuffer(counts, np.int64)
+    for name, cell, n in counted.collect():
+        totals[cell, languages.index(name)] += n
     return LanguageModel(languages, totals / totals.sum(axis=0))
 
 
@@ -113,6 +116,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     """``docs`` with ``lang_pred``, its share as ``score``, and all ``languages`` found with their shares.
 
     Only the text is read. A null text or one without a letter is of unknown language, with score 0.
+    Columns of ``docs`` with one of these three names are replaced. Repeated rows stay repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import languages
@@ -27,6 +28,16 @@ def test_mixtures_and_odd_texts(spark):
     assert got[1].score == 0 and got[4].score == 1 and got[5].lang_pred in SOUNDS
 
 
+def test_counts_equal_a_plain_sum_when_some_files_have_no_labels(spark, tmp_path):
+    rows = [(i, text(lang, i), lang) for i in range(20) for lang in SOUNDS]
+    for n, part in enumerate([rows[:7], [(i, t, None) for i, t, _ in rows], rows[7:] + [(99, text("xa", 1), "xa")] * 2, []]):
+        spark.createDataFrame(part, "doc_id long, text string, lang string").coalesce(1).write.parquet(f"{tmp_path}/{n}")
+    model = languages.train(spark.read.parquet(*(f"{tmp_path}/{n}" for n in range(4))))
+    for n, lang in enumerate(model.languages):
+        counts = sum(np.bincount(languages.gram_cells(t), minlength=languages.CELLS) for _, t, x in rows + [(99, text("xa", 1), "xa")] * 2 if x == lang) + 0.2
+        assert np.allclose(model.chances[:, n], counts / counts.sum())
+
+
 def test_without_labels_every_language_is_unknown(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert languages.with_languages(docs, languages.train(docs)).first().lang_pred == "und"
