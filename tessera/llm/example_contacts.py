@@ -27,6 +27,12 @@ escribe a {email rosa.diaz (at) correo.example.es} hoy
 my address {email lee.42 [at] mail3.example.com} is new
 {email info (at) example dot com} answers quickly
 write to {email ann.lee@mail.example.com} with questions
+mail {email ann at example dot com} for details
+you can reach {email joe.smith at mail dot example dot org} by night
+{email info at garden dot net} is read every day
+oder an {email kurt at firma dot de} schreiben
+look at vector dot product and cross product
+we stopped at one dot on the map
 and {email hk.17@mail2.example.com} the of
 the mail {email x_y@example.org} works
 paid with {card 4111 1111 1111 1111} yesterday

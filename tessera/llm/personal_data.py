@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WORD = re.compile(r"[^\s]+")
 #: A word that may belong to a span: it holds a digit, an at sign, or stands for one.
-TRIGGER = re.compile(r"\S*[0-9@]\S*|(?<!\S)[(\[{<]?(?:at|AT)[)\]}>](?!\S)|(?<!\S)[(\[{<](?:at|AT)\b")
+TRIGGER = re.compile(r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*|[(\[{<]?(?:at|AT)[)\]}>](?!\S)|[(\[{<](?:at|AT)\b|(?:at|AT)(?=\s+\S+\s+(?:dot|DOT)\s))")
 #: So many words on each side of a trigger are read with it.
 CONTEXT = 5
 
@@ -65,17 +65,19 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-@lru_cache(maxsize=100_000)
 def word_features(word: str) -> tuple[str, ...]:
     """A word's shape, how many digits it has, and the word itself if it is short and has none. Punctuation after it is left out."""
     word = word.rstrip(".,;:!?")
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]+", lambda m: str(min(len(m[0]), 5)), word[:40]))
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]+", lambda m: str(min(len(m[0]), 5)), word))
     count = sum(c.isdigit() for c in word)
     return (f"shape={shape}", f"digits={min(count, 12)}", f"at={'@' in word}", f"word={word.lower() if not count and len(word) < 6 else ''}")
 
 
+known_features = lru_cache(maxsize=100_000)(word_features)
+
+
 def features(words: list[str]) -> list[list[str]]:
-    own = [word_features(w) for w in words]
+    own = [known_features(w) if len(w) <= 40 else word_features(w) for w in words]
     edge = ("shape=", "digits=0", "at=", "word=")
     return [[*f, *(f"{side}{x}" for side, other in (("<", own[i - 1] if i else edge), (">", own[i + 1] if i + 1 < len(own) else edge)) for x in other)]
             for i, f in enumerate(own)]
@@ -101,27 +103,22 @@ def contact_model() -> crf.ChainModel:
 
 def well_formed(kind: str, text: str) -> bool:
     if kind == "email":
-        return bool(re.fullmatch(r"(?i)[\w.%+-]+\s*(?:@|[(\[{<]\s*at\s*[)\]}>])\s*[\w-]+(?:(?:\s*[(\[{<]?\s*dot\s*[)\]}>]?\s*|\s*\.\s*)[\w-]+)+", text))
+        return bool(re.fullmatch(r"(?i)[\w.%+-]+\s*(?:@|[(\[{<]\s*at\s*[)\]}>])\s*[\w-]+(?:(?:\s*[(\[{<]?\s*dot\s*[)\]}>]?\s*|\s*\.\s*)[\w-]+)+", text)
+                    or re.fullmatch(r"(?i)[\w.%+-]+\s+at(?:\s+[\w-]+\s+dot)+\s+[a-z]{2,4}", text))
     if kind == "phone":
         return bool(re.fullmatch(r"[0-9 ().+/-]+", text)) and 10 <= len(digits(text)) <= 15 and len(re.findall("[0-9]+", text)) >= 3
     return kind == "card" and bool(re.fullmatch(r"[0-9 ./_-]+", text)) and is_card(text)
 
 
 def windows(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The words around each trigger as positions; windows that touch are one."""
-    reach: list[tuple[int, int]] = []
-    for m in TRIGGER.finditer(text):
-        low, high = m.span()
-        for _ in range(CONTEXT):
-            low = max(text.rfind(" ", 0, max(low - 1, 0)) + 1, low - 60, 0)
-            high = min(high + 60, len(text)) if (after := text.find(" ", high + 1, high + 60)) < 0 else after
-        if reach and low <= reach[-1][1]:
-            reach[-1] = (reach[-1][0], max(high, reach[-1][1]))
-        else:
-            reach.append((low, high))
-    for low, high in reach:
-        if words := [(m.start() + low, m.end() + low) for m in WORD.finditer(text[low:high])]:
-            yield words
+    """The positions of the words around each trigger; windows that touch are one."""
+    triggers = [m.start() for m in TRIGGER.finditer(text)]
+    if not triggers:
+        return
+    words = [m.span() for m in WORD.finditer(text)]
+    at = np.searchsorted(np.array([begin for begin, _ in words]), triggers)
+    for near in np.split(at, np.flatnonzero(np.diff(at) > 2 * CONTEXT) + 1):
+        yield words[max(int(near[0]) - CONTEXT, 0):int(near[-1]) + CONTEXT + 1]
 
 
 def model_spans(texts: list[str], model: crf.ChainModel) -> list[list[Span]]:

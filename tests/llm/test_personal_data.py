@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from tessera.llm import personal_data
 from tests.llm.rows import corpus, sentence
@@ -45,6 +46,8 @@ ODD_SPELLINGS = {
     "my phone is 212-555-0188.": (12, 24, "phone"),
     "write to joe.x (at) mail.example.com today": (9, 36, "email"),
     "mail me: kim [at] example [dot] org": (9, 35, "email"),
+    "you can write to rosa at works dot example dot net today": (17, 50, "email"),
+    f"{'x' * 200} joe.x (at) mail.example.com {'y' * 200}": (201, 228, "email"),
 }
 
 
@@ -52,10 +55,16 @@ def test_the_model_finds_odd_spellings_and_leaves_plain_text_alone():
     model = personal_data.contact_model()
     for (_, spans), want in zip(personal_data.all_spans(list(ODD_SPELLINGS), model), ODD_SPELLINGS.values()):
         assert spans == [want]
-    clean = [sentence(3), "In 1999 and 2003 we had 12 of 144.", "Pages 415 to 555, line 22, version 2.14.3", "12 12 12 12 12", "met at noon (at home) on 3 May"]
+    clean = [sentence(3), "In 1999 and 2003 we had 12 of 144.", "Pages 415 to 555, line 22, version 2.14.3", "12 12 12 12 12", "met at noon (at home) on 3 May", "Look at this dot and at that dot too"]
     assert all(not spans for _, spans in personal_data.all_spans(clean, model))
 
 
+def test_long_runs_without_spaces_take_no_longer():
+    begin = time.perf_counter()
+    assert not list(personal_data.windows("漢" * 300_000)) and not personal_data.plain_spans("漢" * 300_000)
+    assert time.perf_counter() - begin < 1
+
+
 def test_documents(spark, tmp_path):
     texts = [None, "", "é😀 ann.lee@mail.example.com and 192.0.2.44", "+1 (327) 555-0143, 4111 1111 1111 1111", "x" * 300_000 + "@", "1" * 300_000, sentence(1, 9000)]
     got = {r.doc_id: r for r in personal_data.document_personal_data(spark, corpus(spark, tmp_path, list(enumerate(texts)))).collect()}
