@@ -47,6 +47,10 @@ KINDS = (
 REACH = 240
 PLACEHOLDER = "[secret]"
 MATCHES = "array<struct<kind:int,place:int,gap:int,match:string>>"
+#: Words and numbers in a string. They are short in random strings, and long in names of files and pages.
+PIECE = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+#: How the path of a file or page begins.
+PATH = "^(/|[a-z]+/)"
 #: Every match has one of these, and most texts have none.
 HINT = r"[:=]|AKIA|[0-9a-f]{32}|[A-Za-z0-9+/_-]{32}"
 
@@ -73,7 +77,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 def parts(found: DataFrame) -> DataFrame:
     """One row per match that meets its kind's length: ``id``, ``kind``, ``start``, ``end``, ``role``, ``strong``.
 
-    Positions count code points, ``end`` exclusive. Rows of equal key and text count once.
+    Positions count code points, ``end`` exclusive. Rows of equal key and text count once. A random string inside another
+    part, such as an address or a login, is no part of its own.
     """
     rows = found.where(F.size("matches") > 0).select("id", F.explode("matches").alias("m")).select("id", "m.*").distinct()
     so_far = Window.partitionBy("id", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
@@ -85,9 +90,14 @@ def parts(found: DataFrame) -> DataFrame:
         valid = valid | (this & (F.length(F.regexp_extract("match", k.pattern, k.group)) >= k.least))
         role, strong = F.when(this, F.lit(k.role)).otherwise(role), F.when(this, F.lit(k.strong)).otherwise(strong)
     opaque = [n for n, k in enumerate(KINDS) if k.name == "opaque"][0]
-    random_looking = F.col("match").rlike("[0-9]") & F.col("match").rlike("[A-Z]") & F.col("match").rlike("[a-z]")
-    return (rows.where(F.col("match").isNotNull() & valid & ((F.col("kind") != opaque) | random_looking))
-            .select("id", "kind", "start", "end", role.alias("role"), strong.alias("strong")))
+    random_looking = (F.col("match").rlike("[0-9]") & F.col("match").rlike("[A-Z]") & F.col("match").rlike("[a-z]") & ~F.col("match").rlike(PATH)
+                      & (F.regexp_count("match", F.lit(PIECE)) * 3.5 > width))
+    rows = rows.where(F.col("match").isNotNull() & valid & ((F.col("kind") != opaque) | random_looking))
+    order, other = Window.partitionBy("id").orderBy("start", "kind"), F.col("kind") != opaque
+    before = F.max(F.when(other, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.min(F.when(other, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing))
+    inside = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return rows.withColumn("inside", inside).where(other | ~F.col("inside")).select("id", "kind", "start", "end", role.alias("role"), strong.alias("strong"))
 
 
 def linked(found: DataFrame, reach: int = REACH) -> DataFrame:

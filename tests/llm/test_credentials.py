@@ -40,6 +40,13 @@ def test_weak_parts_count_only_together(spark, tmp_path):
     assert kinds == {0: ["login", "opaque"], 1: [], 2: [], 3: [], 4: [], 5: ["endpoint", "login", "opaque"], 6: [], 7: ["login", "opaque"]}
 
 
+def test_no_part_completes_itself(spark):
+    texts = [f"client_id={OPAQUE}", "user: bob wrote /articles/2020/Some-Long-Title-About-Cats-And-Dogs today", "login: ann read Some-Very-Long-Title-Of-A-Page-2020 twice",
+             f"user=alice https://example.com/files/{OPAQUE}", f"user=alice /var/lib/{OPAQUE}", "the " * 200_000 + f"client_id={OPAQUE}"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert [r.text for r in credentials.redacted(docs).orderBy("doc_id").collect()] == texts
+
+
 def test_redaction_replaces_spans_and_keeps_every_document(spark):
     rows = [(1, f"é user=alice {OPAQUE}!"), (2, None), (3, "clean"), (4, "token=" + "0123456789abcdef" * 3 + " end"), (4, "another text"), (3, "clean")]
     got = sorted((r.doc_id, r.text or "", r.n_chars or 0) for r in credentials.redacted(documents(spark, rows)).collect())
