@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import loanbook, profile
-from tessera.plans.store import materialize, side_output
+from tessera.plans.store import kept, materialize, side_output, write_table
 from tessera.sources.tables import Tables
 
 
@@ -26,15 +26,10 @@ def accepted_loan_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     written = materialize(spark, "accepted_loan_cleaning/table", base_dir, build, partition_by=["issue_year"])
     out = written.select(*[F.col(c).cast("int").alias(c) if c == "issue_year" else F.col(c)
                            for c in loanbook.ACCEPTED_COLUMNS])
-    if not _profiled.get((spark.sparkContext.applicationId, base_dir)):
-        side_output(spark, "accepted_loan_cleaning/profile_after", base_dir, profile.table_profile(out, "loans_clean"))
-        _profiled[(spark.sparkContext.applicationId, base_dir)] = True
+    kept(spark, "accepted_loan_cleaning/profile_after", base_dir, lambda path: write_table(profile.table_profile(out, "loans_clean"), path))
     return out
 
 
-_profiled: dict = {}
-
-
 def rejected_loan_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed, de-duplicated declined-application table, written as Parquet."""
     raw = Tables(spark, base_dir).loans_rejected

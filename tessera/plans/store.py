@@ -1,9 +1,10 @@
-"""Materialised intermediate tables.
+"""Materialised intermediate tables and saved models.
 
 A job that feeds several others (the applicant feature table, the cleaned
-loan book, the match table) is written once per session and state of its input
-folder as Parquet in the shared output folder, then read back. When files of the
-folder are added, replaced or removed, the next call writes it again. Writing cuts the lineage,
+loan book, the match table, a fitted model) is written once per session and state
+of its input folder to the shared output folder, then read back. When files of the
+folder are added, replaced or removed, or when what was written is no longer
+there in full, the next call writes it again. Writing cuts the lineage,
 so a lost executor recomputes from the written table rather than the raw
 inputs, and ``overwrite`` makes a rerun after a stop replace, never duplicate,
 what an earlier attempt wrote.
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import output_dir
 
-#: The state of the input folder that each table was written from.
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+#: The state of the input folder that each table or model was written from, and the number of files written.
+_WRITTEN: dict[tuple[str, str, str], tuple[str, int]] = {}
 
 
 def folder_state(spark: SparkSession, base_dir: str) -> str:
@@ -47,17 +48,29 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     writer.save(path)
 
 
-def materialize(spark: SparkSession, job: str, base_dir: str, build: Callable[[], DataFrame],
-                partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``build()`` once for this session and state of the folder, then return it read back."""
+def files_in(spark: SparkSession, path: str) -> int:
+    """Number of files in a folder and below it, 0 if it does not exist."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.getContentSummary(place).getFileCount() if storage.exists(place) else 0
+
+
+def kept(spark: SparkSession, job: str, base_dir: str, write: Callable[[str], None]) -> str:
+    """The folder that ``write`` has filled in this session, for this state of the inputs. It is called again if files are missing."""
     key = (spark.sparkContext.applicationId, job, os.path.abspath(base_dir))
     path = table_location(spark, job, base_dir)
     state = folder_state(spark, base_dir)
-    if _WRITTEN.get(key) != state:
-        write_table(build(), path, partition_by)
+    if key not in _WRITTEN or _WRITTEN[key] != (state, files_in(spark, path)):
+        write(path)
         spark.catalog.refreshByPath(path)
-        _WRITTEN[key] = state
-    return spark.read.parquet(path)
+        _WRITTEN[key] = (state, files_in(spark, path))
+    return path
+
+
+def materialize(spark: SparkSession, job: str, base_dir: str, build: Callable[[], DataFrame],
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``build()`` once for this session and state of the folder, then return it read back."""
+    return spark.read.parquet(kept(spark, job, base_dir, lambda path: write_table(build(), path, partition_by)))
 
 
 def side_output(spark: SparkSession, job: str, base_dir: str, df: DataFrame,
