@@ -27,7 +27,8 @@ from tessera.operators.preprocess import FeatureMatrixModel
 
 CLASSIFIERS = {
     "logistic": lambda seed, **kw: C.LogisticRegression(maxIter=kw.get("maxIter", 100), regParam=kw.get("regParam", 0.0),
-                                                        elasticNetParam=kw.get("elasticNetParam", 0.0)),
+                                                        elasticNetParam=kw.get("elasticNetParam", 0.0),
+                                                        standardization=kw.get("standardization", True)),
     "linear_svm": lambda seed, **kw: C.LinearSVC(maxIter=kw.get("maxIter", 100), regParam=kw.get("regParam", 0.0)),
     "tree": lambda seed, **kw: C.DecisionTreeClassifier(maxDepth=kw.get("maxDepth", 5), seed=seed,
                                                         minInstancesPerNode=kw.get("minInstancesPerNode", 1)),
@@ -241,8 +242,25 @@ def sum_stats(parts: Sequence[dict]) -> dict:
     return out
 
 
+#: Directions in which the columns, brought to one scale, vary less than this share of the greatest variance count as dependent.
+DEPENDENT = 1e-10
+
+
+def pseudo_inverse(a: np.ndarray) -> tuple[np.ndarray, int]:
+    """Inverse of a matrix of products over its independent directions, and their number."""
+    scale = np.sqrt(np.diag(a))
+    scale = np.where(scale > 0, scale, 1.0)
+    values, vectors = np.linalg.eigh(a / np.outer(scale, scale))
+    used = values > DEPENDENT * max(float(values.max(initial=0.0)), 1e-300)
+    vectors = vectors[:, used]
+    return (vectors / values[used]) @ vectors.T / np.outer(scale, scale), int(used.sum())
+
+
 def ridge_solve(s: dict, alpha: float, subset: Sequence[int] | None = None) -> tuple[np.ndarray, float]:
-    """Ridge with an unpenalised intercept from sufficient statistics: (coefficients, intercept)."""
+    """Ridge with an unpenalised intercept from sufficient statistics: (coefficients, intercept).
+
+    Without a penalty, dependent columns get the solution of smallest norm.
+    """
     idx = np.arange(len(s["sx"])) if subset is None else np.asarray(subset, dtype=int)
     n = s["n"]
     mx = s["sx"][idx] / n
@@ -251,44 +269,42 @@ def ridge_solve(s: dict, alpha: float, subset: Sequence[int] | None = None) -> t
     sxy = s["xty"][idx] - n * mx * my
     if not len(idx):
         return np.zeros(0), my
-    a = sxx + alpha * np.eye(len(idx))
-    try:
-        beta = np.linalg.solve(a, sxy)
-    except np.linalg.LinAlgError:
-        # collinear or constant columns: the minimum-norm least-squares solution
-        beta = np.linalg.lstsq(a, sxy, rcond=None)[0]
+    beta = np.linalg.solve(sxx + alpha * np.eye(len(idx)), sxy) if alpha else pseudo_inverse(sxx)[0] @ sxy
     return beta, my - mx @ beta
 
 
 def ols_report(s: dict, names: Sequence[str], subset: Sequence[int] | None = None) -> dict:
-    """OLS with intercept from sufficient statistics: coefficients, errors, fit statistics."""
+    """OLS with intercept from sufficient statistics: coefficients, errors, fit statistics.
+
+    Columns may depend on each other or outnumber the rows: the coefficients are then
+    those of smallest norm, and the degrees of freedom follow the rank. What is not
+    defined is None: the condition number of dependent columns, R² of a constant
+    response, and errors when the rank uses up all rows.
+    """
     from tessera.functions import dist
 
     idx = np.arange(len(s["sx"])) if subset is None else np.asarray(subset, dtype=int)
-    k = len(idx)
     n = s["n"]
-    a = np.zeros((k + 1, k + 1))
-    a[0, 0] = n
-    a[0, 1:] = a[1:, 0] = s["sx"][idx]
-    a[1:, 1:] = s["xtx"][np.ix_(idx, idx)]
+    a = np.block([[np.array([[n]]), s["sx"][None, idx]], [s["sx"][idx, None], s["xtx"][np.ix_(idx, idx)]]])
     b = np.concatenate([[s["sy"]], s["xty"][idx]])
-    coef = np.linalg.solve(a, b)
-    sse = s["syy"] - 2 * coef @ b + coef @ a @ coef
-    sst = s["syy"] - s["sy"] ** 2 / n
-    df_resid = n - k - 1
-    sigma2 = sse / df_resid if df_resid > 0 else np.nan
-    cov = sigma2 * np.linalg.inv(a)
-    se = np.sqrt(np.clip(np.diag(cov), 0, None))
-    t = coef / se
-    p = [dist.t_two_sided_p(float(v), df_resid) if np.isfinite(v) else None for v in t]
-    r2 = 1 - sse / sst
-    adj = 1 - (1 - r2) * (n - 1) / df_resid if df_resid > 0 else np.nan
-    f = (r2 / k) / ((1 - r2) / df_resid) if k and df_resid > 0 else np.nan
-    llf = -n / 2 * (np.log(2 * np.pi) + np.log(sse / n) + 1)
-    aic = -2 * llf + 2 * (k + 1)
-    eig = np.linalg.eigvalsh(a)
-    cond = float(np.sqrt(eig.max() / eig.min())) if eig.min() > 0 else float("inf")
-    terms = ["const"] + [names[i] for i in idx]
-    n_sig = sum(1 for name, pv in zip(terms, p) if name != "const" and pv is not None and pv <= 0.05)
-    return {"terms": terms, "coef": coef, "se": se, "t": t, "p": p, "n": int(n), "r2": float(r2), "adj_r2": float(adj),
-            "f": float(f), "aic": float(aic), "cond": cond, "n_significant": n_sig}
+    inverse, rank = pseudo_inverse(a)
+    coef, values = inverse @ b, np.linalg.eigvalsh(a)
+    free = round(n) - rank
+    sse, sst = max(s["syy"] - coef @ b, 0.0), s["syy"] - s["sy"] ** 2 / n
+    r2 = float(1 - sse / sst) if sst > 1e-12 * max(s["syy"], 1e-300) else None
+    out = {"terms": ["const"] + [names[i] for i in idx], "coef": coef, "n": round(n), "r2": r2,
+           "cond": float(np.sqrt(values.max() / values.min())) if rank == len(a) else None,
+           **dict.fromkeys(("se", "t", "p"), [None] * len(a)), **dict.fromkeys(("adj_r2", "f", "aic")), "n_significant": 0}
+    if free < 1:
+        return out
+    se = np.sqrt(np.clip(np.diag(inverse), 0, None) * sse / free)
+    t = np.divide(coef, se, out=np.full(len(a), np.nan), where=se > 0)
+    p = [dist.t_two_sided_p(float(v), free) if np.isfinite(v) else None for v in t]
+    out |= {"se": se.tolist(), "t": [float(v) if np.isfinite(v) else None for v in t], "p": p, "n_significant": sum(v is not None and v < 0.05 for v in p)}
+    if sse > 0:
+        out["aic"] = float(n * (np.log(2 * np.pi) + np.log(sse / n) + 1) + 2 * rank)
+    if r2 is not None:
+        out["adj_r2"] = 1 - (1 - r2) * (n - 1) / free
+        if rank > 1 and r2 < 1:
+            out["f"] = (r2 / (rank - 1)) / ((1 - r2) / free)
+    return out

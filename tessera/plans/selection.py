@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import preprocess, sampling
+from tessera.operators import logistic, preprocess, sampling
 from tessera.operators.models import grouped_gram, ols_report, ridge_solve, sum_stats
 from tessera.operators.profile import quote
 from tessera.plans.evaluation import feature_matrix
@@ -134,67 +134,41 @@ def _eliminate(stats: dict, p: int, names: list[str], alpha: float = 0.0) -> lis
     return steps
 
 
-def _balanced_weights(rows: DataFrame, label: str) -> DataFrame:
-    return sampling.class_balance_weights(rows, label).drop("sampler_weight")
+def balanced_accuracy(counts: np.ndarray) -> float:
+    """Mean recall of the classes that occur, from rows by class and side of the threshold."""
+    sizes = counts.sum(axis=1)
+    right = np.array([counts[0, 0], counts[1, 1]])
+    return float((right[sizes > 0] / sizes[sizes > 0]).mean()) if sizes.any() else 0.0
 
 
-def rfecv_classifier(spark, rows: DataFrame, names: list[str], label: str, key: str, folds: int = 5):
-    """Class-balanced linear classifier (weighted least squares on -1/+1) with recursive elimination."""
-    rows = _balanced_weights(rows, label).withColumn(
-        "y", F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)))
-    data, per = _fold_stats(rows.select(key, label, "y", "features", "balanced_weight"), "y", key, folds, True,
-                            weight="balanced_weight")
-    total = sum_stats(list(per.values()))
-    p = len(names)
-    models, paths = {}, {}
-    for f, s in per.items():
-        train = {k: total[k] - s[k] for k in total}
-        paths[f] = _eliminate(train, p, names, 1e-9)
-        for subset in paths[f]:
-            beta, b = ridge_solve(train, 1e-9, subset)
-            models[(f, str(len(subset)))] = (beta, b, subset)
-    counts = _score_linear_models(data, "y", models)
-    table = []
-    for size in range(p, 0, -1):
-        vals = []
-        for f in per:
-            tp, tn, pp, nn = counts.get((f, str(size)), (0, 0, 0, 0))
-            vals.append(((tp / pp if pp else 0) + (tn / nn if nn else 0)) / 2)
-        mean = sum(vals) / len(vals)
-        table.append((size, mean, (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5))
-    return table, total
-
+def rfecv_classifier(rows: DataFrame, names: list[str], label: str, key: str, folds: int = 5) -> tuple[list[tuple], dict[str, int]]:
+    """Recursive elimination for a class-balanced logistic model.
 
-def _rfecv_output(spark, job, base_dir, table, total, names, p):
+    Returns (size, mean, std) of the balanced accuracy over the folds, and each
+    feature's rank: 1 for those of the best size, higher ones for those that went earlier.
+    """
+    assigned = sampling.fold_assignment(rows, label, key, k=folds, repeats=1, seed=SEED)
+    data = logistic.Rows(rows.join(assigned.select(key, F.array("fold").alias("held")), on=key), "features", label, "held")
+    paths = logistic.eliminate(data, names, [*range(folds), logistic.ALL])
+    fits = [fit for f in range(folds) for fit in paths[f]]
+    scores = np.array([balanced_accuracy(c) for c in data.held_out_scores(fits, np.array([0.5]))]).reshape(folds, -1)
+    data.close()
+    table = [(len(fit.columns), float(m), float(s)) for fit, m, s in zip(paths[0], scores.mean(axis=0), scores.std(axis=0))]
     best = max(table, key=lambda r: (r[1], -r[0]))[0]
-    path = _eliminate(total, p, names, 1e-9)
-    rank = {}
-    for step, subset in enumerate(path):
-        if len(subset) == best:
-            for i in subset:
-                rank[i] = 1
-        elif len(subset) < best:
-            break
-    dropped_order = []
-    for a, b in zip(path, path[1:]):
-        dropped_order += [i for i in a if i not in b]
-    for i in list(reversed([d for d in dropped_order if d not in rank])):
-        rank[i] = max(rank.values()) + 1
-    side_output(spark, f"{job}/ranking", base_dir, spark.createDataFrame(
-        [(names[i], rank.get(i, 1)) for i in range(p)], "feature string, rank int"))
-    out = spark.createDataFrame([(s, m, sd, best) for s, m, sd in table],
-                                "n_features int, mean_score double, std_score double, best_size int")
-    return out, [names[i] for i in range(p) if rank.get(i, 1) == 1]
+    whole = [set(fit.columns.tolist()) for fit in paths[logistic.ALL]]
+    rank = {names[i]: 1 + sum(i not in kept for kept in whole if len(kept) >= best) for i in range(len(names))}
+    return table, rank
 
 
 def recursive_feature_elimination_cv(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Per subset size: mean and std of 5-fold balanced accuracy; best size; feature ranking written."""
     fm, names = _labelled_matrix(spark, base_dir)
-    table, total = rfecv_classifier(spark, fm, names, "TARGET", "SK_ID_CURR", folds)
-    out, selected = _rfecv_output(spark, "recursive_feature_elimination_cv", base_dir, table, total, names, len(names))
+    table, rank = rfecv_classifier(fm, names, "TARGET", "SK_ID_CURR", folds)
+    best = max(table, key=lambda r: (r[1], -r[0]))[0]
+    side_output(spark, "recursive_feature_elimination_cv/ranking", base_dir, spark.createDataFrame(list(rank.items()), "feature string, rank int"))
     side_output(spark, "recursive_feature_elimination_cv/selected", base_dir,
-                spark.createDataFrame([(s,) for s in selected], "feature string"))
-    return out
+                spark.createDataFrame([(f,) for f, r in rank.items() if r == 1], "feature string"))
+    return spark.createDataFrame([(*row, best) for row in table], "n_features int, mean_score double, std_score double, best_size int")
 
 
 def rfecv_regression(rows: DataFrame, names: list[str], label: str, key: str, folds: int = 5):
@@ -203,6 +177,7 @@ def rfecv_regression(rows: DataFrame, names: list[str], label: str, key: str, fo
     total = sum_stats(list(per.values()))
     p = len(names)
     table = []
+    per = {f: s for f, s in per.items() if s["n"] < total["n"]}  # a fold with all rows leaves none to fit on
     paths = {f: _eliminate({k: total[k] - s[k] for k in total}, p, names) for f, s in per.items()}
     for size in range(p, 0, -1):
         vals = []
@@ -233,7 +208,7 @@ def block_rfecv(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame
         rows = table.na.drop(subset=[*feats, "goal_diff"]).select("match_api_id", "goal_diff", *feats)
         used = rows.count()
         rows_z, kept = _standardised(rows, feats)
-        if used < 2 * folds or not kept:
+        if not kept:  # no rows, or nothing that varies
             out.append((block, used, None, None, []))
             continue
         t, total = rfecv_regression(rows_z.withColumn("goal_diff", F.col("goal_diff").cast("double")), kept,
@@ -241,7 +216,7 @@ def block_rfecv(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame
         best = max(t, key=lambda r: ((r[1] if r[1] == r[1] else -1e300), -r[0]))
         path = _eliminate(total, len(kept), kept)
         subset = next(sub for sub in path if len(sub) == best[0])
-        out.append((block, used, best[0], best[1], sorted(kept[i] for i in subset)))
+        out.append((block, used, best[0], best[1] if best[1] == best[1] else None, sorted(kept[i] for i in subset)))
     return spark.createDataFrame(out, "block string, rows_used bigint, best_size int, best_score double, "
                                       "selected array<string>")
 
@@ -255,7 +230,7 @@ def _match_ols_rows(spark, base_dir, features=None):
 
 
 def _ols_frame(spark, rep: dict) -> DataFrame:
-    rows = [(t, float(c), float(se), float(tv), p, rep["n"], rep["r2"], rep["adj_r2"], rep["f"], rep["aic"],
+    rows = [(t, float(c), se, tv, p, rep["n"], rep["r2"], rep["adj_r2"], rep["f"], rep["aic"],
              rep["cond"], rep["n_significant"])
             for t, c, se, tv, p in zip(rep["terms"], rep["coef"], rep["se"], rep["t"], rep["p"])]
     return spark.createDataFrame(rows, "term string, coef double, std_err double, t double, p_value double, n bigint, "
@@ -271,7 +246,7 @@ def goal_difference_ols(spark: SparkSession, base_dir: str) -> DataFrame:
     """OLS of goal difference on standardised match features: coefficients, p-values and fit statistics."""
     rows, kept = _match_ols_rows(spark, base_dir)
     stats = grouped_gram(rows, "features", "goal_diff").get(0)
-    if stats is None or stats["n"] <= len(kept) + 1:
+    if stats is None:
         return spark.createDataFrame([], _OLS_SCHEMA)
     return _ols_frame(spark, ols_report(stats, kept))
 
@@ -282,7 +257,7 @@ def match_rfe_report(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = grouped_gram(rows, "features", "goal_diff").get(0)
     schema = "n_features int, dropped string, features array<string>, r2 double, adj_r2 double, aic double, " \
              "n_significant int"
-    if stats is None or stats["n"] <= len(kept) + 1:
+    if stats is None:
         return spark.createDataFrame([], schema)
     subset = list(range(len(kept)))
     out, dropped = [], None

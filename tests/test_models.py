@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import models as M
@@ -27,6 +28,59 @@ def test_grouped_gram_and_ols_match_numpy(spark):
     assert np.allclose(beta, np.linalg.solve(xc.T @ xc + 10 * np.eye(3), xc.T @ yc))
 
 
+@pytest.mark.parametrize("n", [40, 9, 6])
+def test_least_squares_with_dependent_columns_matches_numpy(spark, n):
+    rng = np.random.default_rng(n)
+    z = rng.normal(size=(n, 7))
+    z[:, 3], z[:, 5] = -z[:, 0], 2 * z[:, 1] + z[:, 2]
+    z = (z - z.mean(0)) / z.std(0)
+    y = z @ rng.normal(size=7) + rng.normal(size=n) + 1
+    df = spark.createDataFrame([(z[i].tolist(), float(y[i])) for i in range(n)], "x array<double>, y double")
+    rep = M.ols_report(M.grouped_gram(df, "x", "y")[0], list("abcdefg"))
+    x = np.column_stack([np.ones(n), z])
+    rank, coef = np.linalg.matrix_rank(x), np.linalg.pinv(x) @ y
+    assert rank == 6 and np.allclose(rep["coef"], coef, atol=1e-6) and rep["cond"] is None
+    if n == rank:
+        assert rep["se"] == [None] * 8 and rep["aic"] is None and rep["adj_r2"] is None and rep["n_significant"] == 0
+        return
+    sse = ((y - x @ coef) ** 2).sum()
+    r2 = 1 - sse / ((y - y.mean()) ** 2).sum()
+    assert np.allclose(rep["se"], np.sqrt(sse / (n - rank) * np.diag(np.linalg.pinv(x.T @ x))), rtol=1e-5)
+    assert np.allclose([rep["r2"], rep["adj_r2"], rep["f"]], [r2, 1 - (1 - r2) * (n - 1) / (n - rank), (r2 / (rank - 1)) / ((1 - r2) / (n - rank))], rtol=1e-5)
+    assert math.isclose(rep["aic"], n * (math.log(2 * math.pi) + math.log(sse / n) + 1) + 2 * rank, rel_tol=1e-6)
+    assert rep["n_significant"] == sum(p < 0.05 for p in rep["p"])
+
+
+def test_match_reports_agree_with_numpy(spark, tmp_path):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/sf0.1"
+    rows, kept = selection._match_ols_rows(spark, folder)
+    got = rows.select("features", "goal_diff").collect()
+    x, y = np.column_stack([np.ones(len(got)), np.array([r[0] for r in got])]), np.array([r[1] for r in got])
+    rep = {r.term: r for r in selection.goal_difference_ols(spark, folder).collect()}
+    assert np.allclose([rep[t].coef for t in ["const", *kept]], np.linalg.pinv(x) @ y, atol=1e-6)
+    steps = selection.match_rfe_report(spark, folder).collect()
+    assert [r.n_features for r in steps] == list(range(len(kept), 0, -1))
+    for r in (steps[0], steps[len(steps) // 2], steps[-1]):
+        part = x[:, [0, *(1 + kept.index(f) for f in r.features)]]
+        left = y - part @ np.linalg.pinv(part) @ y
+        assert math.isclose(r.r2, 1 - left @ left / ((y - y.mean()) ** 2).sum(), abs_tol=1e-8)
+
+
+def test_logistic_elimination_ranks_and_scores_every_size(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 5))
+    y = (2 * x[:, 1] - 2 * x[:, 3] + rng.logistic(size=400) > 0.5).astype(int)
+    df = spark.createDataFrame([(i, int(y[i]), x[i].tolist()) for i in range(400)], "id long, y int, features array<double>")
+    table, rank = selection.rfecv_classifier(df, list("abcde"), "y", "id")
+    assert [size for size, *_ in table] == [5, 4, 3, 2, 1]
+    best = max(table, key=lambda r: (r[1], -r[0]))[0]
+    assert sorted(rank.values()) == [1] * best + list(range(2, 7 - best)) and rank["b"] == rank["d"] == 1
+    scores = {size: mean for size, mean, _ in table}
+    assert scores[2] > scores[1] + 0.05 and scores[2] > 0.75
+
+
 def test_knn_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     train = [(i, float(i % 2), i, *map(float, rng.normal(size=2))) for i in range(300)]
