@@ -196,13 +196,20 @@ def residual_bins(preds: DataFrame, actual: str = "actual", pred: str = "predict
 
 
 def grouped_roc_auc(preds: DataFrame, groups: list[str], label: str = "label", prob: str = "probability") -> DataFrame:
-    """ROC AUC per group by the rank-sum rule (ties count one half), from per-(group, score) counts."""
-    s = preds.groupBy(*groups, F.col(prob).alias("_s")).agg(
-        F.count(F.when(F.col(label) == 1, F.lit(1))).alias("_p"), F.count(F.when(F.col(label) != 1, F.lit(1))).alias("_n"))
-    below = Window.partitionBy(*groups).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_nb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    """ROC AUC per group by the rank-sum rule (ties count one half).
+
+    Scores are counted in steps of their range first, so that only scores of one
+    step are sorted together.
+    """
+    pos, neg = (F.count(F.when(c, F.lit(1))) for c in (F.col(label) == 1, F.col(label) != 1))
+    step = F.floor(F.least(F.greatest(F.col(prob), F.lit(0.0)), F.lit(1.0)) * 1000)
+    s = preds.groupBy(*groups, step.alias("_b"), F.col(prob).alias("_s")).agg(pos.alias("_p"), neg.alias("_n"))
+    lower = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    steps = s.groupBy(*groups, "_b").agg(F.sum("_n").alias("_n")).select(*groups, "_b", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"))
+    below = Window.partitionBy(*groups, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("_nb", F.coalesce(F.sum("_n").over(below), F.lit(0))).join(steps, on=[*groups, "_b"])
     return s.groupBy(*groups).agg(
-        (F.sum(F.col("_p") * (F.col("_nb") + F.col("_n") / 2.0)) / (F.sum("_p") * F.sum("_n"))).alias("roc_auc"))
+        (F.sum(F.col("_p") * (F.col("_nb") + F.col("_lower") + F.col("_n") / 2.0)) / (F.sum("_p") * F.sum("_n"))).alias("roc_auc"))
 
 
 def pair_auc(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> float:

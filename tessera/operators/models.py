@@ -41,6 +41,7 @@ CLASSIFIERS = {
 }
 REGRESSORS = {
     "linear_regression": lambda seed, **kw: R.LinearRegression(regParam=kw.get("regParam", 0.0), solver="normal"),
+    "poisson": lambda seed, **kw: R.GeneralizedLinearRegression(family="poisson", link="log", regParam=kw.get("regParam", 0.1)),
     "tree_regressor": lambda seed, **kw: R.DecisionTreeRegressor(maxDepth=kw.get("maxDepth", 6), seed=seed),
     "forest_regressor": lambda seed, **kw: R.RandomForestRegressor(numTrees=kw.get("numTrees", 100),
                                                                    maxDepth=kw.get("maxDepth", 8), seed=seed),
@@ -51,6 +52,7 @@ MODEL_CLASSES = {
     "logistic": C.LogisticRegressionModel, "multinomial": C.LogisticRegressionModel, "linear_svm": C.LinearSVCModel,
     "tree": C.DecisionTreeClassificationModel, "forest": C.RandomForestClassificationModel,
     "gbt": C.GBTClassificationModel, "linear_regression": R.LinearRegressionModel,
+    "poisson": R.GeneralizedLinearRegressionModel,
     "tree_regressor": R.DecisionTreeRegressionModel, "forest_regressor": R.RandomForestRegressionModel,
     "gbt_regressor": R.GBTRegressionModel,
 }

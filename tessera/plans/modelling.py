@@ -1,40 +1,27 @@
-"""Model jobs: training, tuning, ensembles and batch scoring of the credit, loan and image models.
+"""Model jobs: training and comparing the credit, loan and image models.
 
-Model inputs are named as the scoring requests name them, so a saved model
-scores a logged request and an applicant row with the same preprocessing.
 Splits and folds come from seeded key hashes; every fit uses training rows
 only; fitted models are saved to the shared output folder.
 """
 
 from __future__ import annotations
 
-import json
-import random
-import time
 
+import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import sentinel_to_null, unit_hash
-from tessera.operators import metrics, rollup, sampling
-from tessera.operators.models import (
-    Ensemble, ScoringModel, fit_estimator, poisson_weight, train_scoring_model, with_vector,
-)
-from tessera.operators.preprocess import fit_feature_matrix
-from tessera.plans.cleaning import history_cohorts
+from tessera.operators import metrics, sampling, softmax
+from tessera.operators.models import ScoringModel, fit_estimator, train_scoring_model, with_vector
+from tessera.operators.preprocess import fit_feature_matrix, fit_levels, level_code
+from tessera.plans.credit import concurrently
 from tessera.plans.evaluation import MATRIX_CATEGORICAL, MATRIX_NUMERIC
 from tessera.plans.loans import accepted_loan_cleaning, acceptance_training_set, loan_status_training_set
-from tessera.plans.store import materialize, side_output, table_location
+from tessera.plans.store import kept, materialize, side_output, table_location
 from tessera.sources.tables import Tables
-from tessera.streaming.requests import APP_ONLY_FIELDS, PREDICT_FIELDS
 
 SEED = 42
-PREDICT_NUMERIC = [f for f, _, _ in PREDICT_FIELDS]
-APP_ONLY_NUMERIC = [f for f, _, k in APP_ONLY_FIELDS if k == "number"]
-APP_ONLY_TEXT = [f for f, _, k in APP_ONLY_FIELDS if k == "text"]
-# Thresholds the deployed models label with: full-history model, application-only model.
-HISTORY_THRESHOLD = 0.53
-APP_ONLY_THRESHOLD = 0.47
 LOAN_STATUS_NUMERIC = ["issue_year", "term_months", "emp_years", "loan_amnt", "int_rate", "annual_inc", "dti",
                        "fico_range_low"]
 LOAN_STATUS_TEXT = ["grade", "purpose", "addr_state", "home_ownership"]
@@ -53,18 +40,6 @@ def _with_weights(df: DataFrame, label: str) -> DataFrame:
     return sampling.class_balance_weights(df, label).drop("sampler_weight")
 
 
-def request_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every applicant with the model inputs under the names scoring requests use, plus cohort."""
-    t = Tables(spark, base_dir)
-    fields = rollup.request_fields(t.applications, t.previous_application, t.bureau)
-    apps = t.applications.select("SK_ID_CURR", "TARGET", "AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TOTAL", "DAYS_BIRTH",
-                                 sentinel_to_null("DAYS_EMPLOYED").alias("DAYS_EMPLOYED"), "DAYS_ID_PUBLISH", *APP_ONLY_TEXT)
-    cohorts = history_cohorts(spark, base_dir).select("SK_ID_CURR", "cohort")
-    rows = (apps.join(fields, on="SK_ID_CURR").join(cohorts, on="SK_ID_CURR")
-            .withColumn("REGION_RATING_CLIENT", F.lit(None).cast("double")))
-    return materialize(spark, "model_inputs/request_features", base_dir, lambda: rows)
-
-
 def applicant_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled applicants with their split part (64/16/20, stratified) and raw model columns."""
     apps = Tables(spark, base_dir).applications.where(F.col("TARGET").isNotNull()) \
@@ -205,30 +180,21 @@ def acceptance_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def acceptance_model(spark: SparkSession, base_dir: str) -> ScoringModel:
-    """The saved acceptance model (trained on the 80 % part once per session and folder)."""
-    path = table_location(spark, "models/acceptance", base_dir)
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _ACCEPTANCE:
-        rows = acceptance_model_rows(spark, base_dir)
-        train = rows.where(F.col("part") == "train")
-        log, best = [], None
+    """The saved acceptance model (trained on the 80 % part once per session and state of the folder)."""
+    def train(path: str) -> None:
+        rows = _with_weights(acceptance_model_rows(spark, base_dir).where(F.col("part") == "train"), "rejected")
+        log = []
         for kind in ("logistic", "forest"):
-            sc = _cv_scores(kind, _with_weights(train, "rejected"), ACCEPTANCE_NUMERIC, ACCEPTANCE_TEXT, "rejected",
-                            "row_id", weight="balanced_weight", metric="balanced_accuracy")
+            sc = _cv_scores(kind, rows, ACCEPTANCE_NUMERIC, ACCEPTANCE_TEXT, "rejected", "row_id", weight="balanced_weight",
+                            metric="balanced_accuracy")
             mean = sum(sc) / len(sc)
             log.append((kind, float(mean), float((sum((s - mean) ** 2 for s in sc) / len(sc)) ** 0.5)))
-            if best is None or mean > best[1]:
-                best = (kind, mean)
         _record(spark, "loan_acceptance_model/cv", base_dir, log,
                 "model string, cv_balanced_accuracy_mean double, cv_balanced_accuracy_std double")
-        m = train_scoring_model(best[0], _with_weights(train, "rejected"), ACCEPTANCE_NUMERIC, ACCEPTANCE_TEXT,
-                                "rejected", weight="balanced_weight")
-        m.save(spark, path)
-        _ACCEPTANCE[key] = True
-    return ScoringModel.load(spark, path)
-
+        best = max(log, key=lambda r: r[1])[0]
+        train_scoring_model(best, rows, ACCEPTANCE_NUMERIC, ACCEPTANCE_TEXT, "rejected", weight="balanced_weight").save(spark, path)
 
-_ACCEPTANCE: dict = {}
+    return ScoringModel.load(spark, kept(spark, "models/acceptance", base_dir, train))
 
 
 def loan_acceptance_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,25 +207,67 @@ def loan_acceptance_model(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
+GRADE_NUMERIC = ["issue_year", "issue_month", "term_months", "emp_years", "loan_amnt", "annual_inc", "dti", "fico_range_low"]
+GRADE_MODELS = {"multinomial": {"regParam": 0.01}, "tree": {"maxDepth": 6}, "forest": {"numTrees": 60, "maxDepth": 8}}
+
+
+def class_predictions(model, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the probabilities of all classes, and the ``class`` with the largest (the first of equal ones)."""
+    scored = model.transform(rows).select(*keep, vector_to_array("probability").alias("probabilities"))
+    return scored.withColumn("class", (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int"))
+
+
+def class_metrics(kind: str, rows: DataFrame, fold: int, classes: int) -> dict[str, float | None]:
+    """Metrics over one fold of a model fitted on the others, from counts of predicted and actual classes."""
+    model = fit_estimator(kind, rows.where(F.col("fold") != fold), "actual", seed=SEED, **GRADE_MODELS[kind])
+    table = np.zeros((classes, classes))
+    for r in class_predictions(model, rows.where(F.col("fold") == fold), ["actual"]).groupBy("class", "actual").count().collect():
+        table[r["class"], int(r["actual"])] = r["count"]
+    return {k: v for k, v in metrics.multiclass_metrics(table, np.eye(classes)).items() if not k.startswith("roc")} if table.any() else {}
+
+
+def loan_grade_model(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """The grade of each held-out loan, predicted from what is known at decision time.
+
+    Several kinds of model are cross-validated on the training loans; the one with
+    the best mean accuracy is fitted on all of them and saved. A missing feature is
+    filled with the training median, or counts as a level of its own.
+    """
+    loans = accepted_loan_cleaning(spark, base_dir).where("grade is not null").select("loan_id", "grade", *GRADE_NUMERIC, *RATE_TEXT)
+    parts = materialize(spark, "model_inputs/grade_parts", base_dir, lambda: _split(loans, "grade", ["loan_id"], validation=0.0))
+    levels = fit_levels(parts.where("part = 'train'"), "grade")
+    parts = parts.withColumn("class", level_code("grade", levels).cast("double"))
+
+    def train(path: str) -> None:
+        rows = parts.where("part = 'train'").drop("part")
+        assigned = sampling.fold_assignment(rows, "grade", "loan_id", k=folds, repeats=1, seed=SEED).select("loan_id", "fold")
+        prep = fit_feature_matrix(rows, GRADE_NUMERIC, RATE_TEXT)
+        vectors = with_vector(rows.withColumnRenamed("class", "actual").join(assigned, on="loan_id"), prep, ["actual", "fold"]).persist()
+        trials = [(kind, fold) for kind in GRADE_MODELS for fold in range(folds)]
+        values = concurrently([lambda k=k, f=f: class_metrics(k, vectors, f, len(levels)) for k, f in trials])
+        log = []
+        for kind in GRADE_MODELS:
+            own = [v for (k, _), v in zip(trials, values) if k == kind and v]
+            log += [(kind, m, float(np.mean([v[m] for v in own])), float(np.std([v[m] for v in own])), len(own)) for m in (own[0] if own else ())]
+        _record(spark, "loan_grade_model/leaderboard", base_dir, log, "model string, metric string, mean double, std double, folds int")
+        best = max((r for r in log if r[1] == "accuracy"), key=lambda r: r[2], default=("tree",))[0]
+        ScoringModel(best, prep, fit_estimator(best, vectors, "actual", seed=SEED, **GRADE_MODELS[best]), meta={"levels": levels}).save(spark, path)
+        vectors.unpersist()
+
+    model = ScoringModel.load(spark, kept(spark, "models/loan_grade", base_dir, train))
+    names, test = F.array(*map(F.lit, model.meta["levels"])), parts.where("part = 'test'").drop("class")
+    scored = class_predictions(model.model, with_vector(test, model.prep, ["loan_id", "grade"]), ["loan_id", "grade"])
+    return scored.select("loan_id", "grade", F.element_at(names, F.col("class") + 1).alias("predicted"), "probabilities")
+
+
 def embedding_head_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Multinomial logistic head on frozen image embeddings; regularisation chosen on validation."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    emb = Tables(spark, base_dir).embeddings.select(
-        "vec_id", "label", array_to_vector(F.col("embedding").cast("array<double>")).alias("fv"))
-    parts = _split(emb, "label", ["vec_id"])
-    train, val, test = (parts.where(F.col("part") == p) for p in ("train", "validation", "test"))
-    best = None
-    for reg in (0.0, 0.01, 0.1):
-        m = fit_estimator("multinomial", train, "label", regParam=reg, maxIter=200)
-        acc = m.transform(val).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
-        if best is None or acc > best[0]:
-            best = (acc, m)
-    model = best[1]
-    model.write().overwrite().save(table_location(spark, "models/embedding_head", base_dir))
-    pred = model.transform(test)
-    return pred.select("vec_id", "label", F.col("prediction").cast("int").alias("predicted"),
-                       F.array_max(vector_to_array("probability")).alias("probability"))
+    """Multinomial logistic head on frozen image embeddings, trained in rounds until the validation loss stops falling."""
+    emb = Tables(spark, base_dir).embeddings.where("embedding is not null").select("vec_id", "label", F.col("embedding").cast("array<double>").alias("features"))
+    parts = materialize(spark, "model_inputs/embedding_parts", base_dir, lambda: _split(emb, "label", ["vec_id"]))
+    head = softmax.train(parts, "features", "label", "part")
+    _record(spark, "embedding_head_classifier/rounds", base_dir, list(enumerate(head.losses, 1)), "round int, validation_loss double")
+    _record(spark, "models/embedding_head", base_dir, [(c, w.tolist()) for c, w in zip(head.classes, head.weights)], "label int, weights array<double>")
+    return head.predict(parts.where("part = 'test'"), "features").select("vec_id", "label", F.col("predicted").cast("int").alias("predicted"), "probability")
 
 
 def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,27 +281,6 @@ def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("SK_ID_CURR", "TARGET", prob.alias("probability"), (prob > 0.5).cast("int").alias("predicted"))
 
 
-def bagging_ensemble(spark: SparkSession, base_dir: str, members: int = 100, base: str = "logistic",
-                     threshold: float = 0.5) -> DataFrame:
-    """Bootstrap ensemble: each member fits a seeded Poisson(1) resample of the training part."""
-    rows = applicant_model_rows(spark, base_dir)
-    train = _with_weights(rows.where(F.col("part") == "train"), "TARGET")
-    test = rows.where(F.col("part") == "test")
-    prep = fit_feature_matrix(train, MATRIX_NUMERIC, MATRIX_CATEGORICAL)
-    vec = with_vector(train, prep, ["SK_ID_CURR", "TARGET", "balanced_weight"]).cache()
-    fitted = []
-    for i in range(members):
-        w = poisson_weight(["SK_ID_CURR"], SEED + 1000 + i) * F.col("balanced_weight")
-        sample = vec.withColumn("_w", w).where(F.col("_w") > 0)
-        fitted.append(ScoringModel(base, prep, fit_estimator(base, sample, "TARGET", "_w", seed=SEED + i)))
-    vec.unpersist()
-    ens = Ensemble(fitted, threshold)
-    ens.save(spark, table_location(spark, "models/bagging", base_dir))
-    s = ens.score(test, ["SK_ID_CURR", "TARGET"])
-    return s.select("SK_ID_CURR", "TARGET", F.col("score").alias("probability"),
-                    (F.col("score") > F.lit(threshold)).cast("int").alias("predicted"))
-
-
 LEADERBOARD_MODELS = ("logistic", "tree", "forest", "gbt")
 
 
@@ -326,175 +313,6 @@ def cv_leaderboard(spark: SparkSession, base_dir: str, models=LEADERBOARD_MODELS
     return spark.createDataFrame(out, "model string, metric string, mean double, std double, folds int")
 
 
-SEARCH_GRIDS = {
-    "logistic": {"regParam": [0.0, 0.01, 0.1], "elasticNetParam": [0.0]},
-    "forest": {"numTrees": [30], "maxDepth": [4, 6]},
-}
-
-
-def _grid(grid: dict) -> list[dict]:
-    combos = [{}]
-    for k, vals in grid.items():
-        combos = [{**c, k: v} for c in combos for v in vals]
-    return combos
-
-
-def _trial_score(rows: DataFrame, kind: str, params: dict, folds: int = 5) -> float:
-    sc = _cv_scores(kind, _with_weights(rows, "TARGET"), MATRIX_NUMERIC, MATRIX_CATEGORICAL, "TARGET", "SK_ID_CURR",
-                    weight="balanced_weight", folds=folds, **params)
-    sc = [s for s in sc if s is not None]
-    return sum(sc) / len(sc) if sc else float("nan")
-
-
-def hyper_search(spark: SparkSession, base_dir: str, methods=("grid", "random"), n_iter: int = 2,
-                 seed: int = SEED) -> DataFrame:
-    """Grid and random search by cross-validated ROC AUC; full trial log written."""
-    rows = applicant_model_rows(spark, base_dir).where(F.col("part") == "train").drop("part")
-    out, log = [], []
-    for kind, grid in SEARCH_GRIDS.items():
-        combos = _grid(grid)
-        for method in methods:
-            if method == "grid":
-                chosen = combos
-            elif method == "random":
-                chosen = random.Random(seed).sample(combos, min(n_iter, len(combos)))
-            else:
-                raise ValueError(f"unknown search method {method!r}")
-            t0 = time.time()
-            trials = [(p, _trial_score(rows, kind, p)) for p in chosen]
-            best = max(trials, key=lambda t: t[1])
-            log += [(kind, method, json.dumps(p, sort_keys=True), float(s)) for p, s in trials]
-            out.append((kind, method, len(trials), float(best[1]), json.dumps(best[0], sort_keys=True),
-                        time.time() - t0))
-    _record(spark, "hyper_search/trials", base_dir, log, "model string, method string, params string, score double")
-    return spark.createDataFrame(out, "model string, method string, trials int, best_score double, "
-                                      "best_params string, seconds double")
-
-
-def successive_halving_search(spark: SparkSession, base_dir: str, kind: str = "logistic",
-                              min_rows: int = 1000) -> DataFrame:
-    """Score every candidate on a small sample, keep the better half, double the rows, repeat."""
-    rows = applicant_model_rows(spark, base_dir).where(F.col("part") == "train").drop("part")
-    total = rows.count()
-    candidates = _grid(SEARCH_GRIDS[kind])
-    n, rnd, out = min_rows, 1, []
-    while True:
-        sample = sampling.key_hash_sample(rows, n, SEED + rnd, key=["SK_ID_CURR"])
-        used = sample.count()
-        scored = [(c, _trial_score(sample, kind, c, folds=3)) for c in candidates]
-        keep_n = max(1, -(-len(candidates) // 2))
-        ranked = sorted(scored, key=lambda t: -t[1] if t[1] == t[1] else float("inf"))
-        kept = [json.dumps(c, sort_keys=True) for c, _ in ranked[:keep_n]]
-        out += [(rnd, json.dumps(c, sort_keys=True), used, float(s), json.dumps(c, sort_keys=True) in kept)
-                for c, s in scored]
-        if len(candidates) == 1 or n >= total:
-            break
-        candidates = [c for c, _ in ranked[:keep_n]]
-        n, rnd = min(2 * n, total), rnd + 1
-    return spark.createDataFrame(out, "round int, candidate string, rows bigint, score double, kept boolean")
-
-
-def bayes_search(spark: SparkSession, base_dir: str, trials: int = 8, seed: int = SEED) -> DataFrame:
-    """Sequential search of the logistic penalty: each trial proposed near the best earlier trials.
-
-    Proposals sample log10(regParam) from a normal centred on the best trial
-    so far, narrowing as trials accumulate (a simple sequential model-based
-    search); only the trial log lives on the driver.
-    """
-    rows = applicant_model_rows(spark, base_dir).where(F.col("part") == "train").drop("part")
-    rng = random.Random(seed)
-    log = []
-    for t in range(trials):
-        if t < 2:
-            x = rng.uniform(-4, 0)
-        else:
-            best = max(log, key=lambda r: r[2])
-            x = min(1.0, max(-6.0, rng.gauss(best[1], 2.0 / (t + 1))))
-        score = _trial_score(rows, "logistic", {"regParam": 10 ** x}, folds=3)
-        log.append((t + 1, x, float(score)))
-    best = max(log, key=lambda r: r[2])
-    return spark.createDataFrame([(t, json.dumps({"regParam": 10 ** x}), s, t == best[0]) for t, x, s in log],
-                                 "trial int, params string, score double, best boolean")
-
-
-def _default_risk(spark: SparkSession, base_dir: str, cohort: str, numeric, text, name: str, threshold_fixed: float):
-    """Train on one cohort: CV leaderboard of candidates, soft vote of the two best, F1 threshold on validation."""
-    key = (spark.sparkContext.applicationId, base_dir, name)
-    path = table_location(spark, f"models/{name}", base_dir)
-    rows_all = request_feature_rows(spark, base_dir)
-    rows = rows_all.where((F.col("cohort") == cohort) & F.col("TARGET").isNotNull())
-    parts = materialize(spark, f"model_inputs/{name}_parts", base_dir, lambda: _split(rows, "TARGET", ["SK_ID_CURR"]))
-    if key not in _TRAINED:
-        train = _with_weights(parts.where(F.col("part") == "train"), "TARGET")
-        board = []
-        for kind in ("logistic", "forest", "gbt"):
-            sc = [v for v in _cv_scores(kind, train, numeric, text, "TARGET", "SK_ID_CURR", weight="balanced_weight")
-                  if v is not None]
-            mean = sum(sc) / len(sc) if sc else float("nan")
-            std = (sum((x - mean) ** 2 for x in sc) / len(sc)) ** 0.5 if sc else float("nan")
-            board.append((kind, "roc_auc", mean, std, len(sc)))
-        _record(spark, f"{name}/leaderboard", base_dir, board,
-                "model string, metric string, mean double, std double, folds int")
-        ranked = sorted(board, key=lambda r: -(r[2] if r[2] == r[2] else -1.0))
-        members = [train_scoring_model(k, train, numeric, text, "TARGET", weight="balanced_weight")
-                   for k, *_ in ranked[:2]]
-        ens = Ensemble(members, threshold_fixed)
-        val = ens.score(parts.where(F.col("part") == "validation"), ["SK_ID_CURR", "TARGET"])
-        sweep = metrics.threshold_sweep(val.select(F.col("TARGET").alias("label"), F.col("score").alias("probability")))
-        side_output(spark, f"{name}/threshold_sweep", base_dir, sweep)
-        ens.threshold = sweep.first().best_threshold
-        ens.save(spark, path)
-        _TRAINED[key] = True
-    ens = Ensemble.load(spark, path)
-    test = parts.where(F.col("part") == "test")
-    s = ens.score(test, ["SK_ID_CURR", "TARGET"])
-    return s.select("SK_ID_CURR", "TARGET", F.col("score").alias("probability"),
-                    (F.col("score") > F.lit(ens.threshold)).cast("int").alias("predicted"))
-
-
-_TRAINED: dict = {}
-
-
-def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payment-difficulty model for applicants with full credit history; saved with its threshold."""
-    return _default_risk(spark, base_dir, "all", PREDICT_NUMERIC, [], "default_risk", HISTORY_THRESHOLD)
-
-
-def default_risk_model_app_only(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payment-difficulty model for applicants without credit history, from application fields only."""
-    return _default_risk(spark, base_dir, "none", APP_ONLY_NUMERIC, APP_ONLY_TEXT, "default_risk_app_only",
-                         APP_ONLY_THRESHOLD)
-
-
-def saved_default_models(spark: SparkSession, base_dir: str) -> tuple[Ensemble, Ensemble]:
-    default_risk_model(spark, base_dir)
-    default_risk_model_app_only(spark, base_dir)
-    return (Ensemble.load(spark, table_location(spark, "models/default_risk", base_dir)),
-            Ensemble.load(spark, table_location(spark, "models/default_risk_app_only", base_dir)))
-
-
-def label_payment_issue(score: F.Column, threshold: float) -> tuple[F.Column, F.Column]:
-    prob = F.bround(score, 3)
-    return prob, F.when(prob > F.lit(threshold), F.lit("Payment Issues")).otherwise(F.lit("No Payment Issues"))
-
-
-def default_risk_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unlabelled applicants scored by the saved models (no-history cohort by the application-only one)."""
-    history, app_only = saved_default_models(spark, base_dir)
-    rows = request_feature_rows(spark, base_dir).where(F.col("TARGET").isNull())
-    out = None
-    for model, name, threshold, cond in ((history, "default_risk_model", HISTORY_THRESHOLD, F.col("cohort") != "none"),
-                                         (app_only, "default_risk_model_app_only", APP_ONLY_THRESHOLD,
-                                          F.col("cohort") == "none")):
-        s = model.score(rows.where(cond), ["SK_ID_CURR"])
-        prob, label = label_payment_issue(F.col("score"), threshold)
-        s = s.select("SK_ID_CURR", F.lit(name).alias("model"), prob.alias("payment_issue_probability"),
-                     F.lit(threshold).alias("best_threshold"), label.alias("result_for_threshold"))
-        out = s if out is None else out.unionByName(s)
-    side_output(spark, "default_risk_batch_scoring/scored", base_dir, out)
-    return out
-
-
 KNN_FEATURES = ["amount_requested", "risk_score", "dti"]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from tessera.plans import tuning
 from tessera.session import build_session
 
 
@@ -23,6 +24,12 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(autouse=True)
+def small_forests(monkeypatch):
+    """Searches fit few and small trees in tests."""
+    monkeypatch.setitem(tuning.SEARCH_GRIDS, "forest", {"numTrees": [5], "maxDepth": [2, 3]})
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
