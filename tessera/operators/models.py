@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -148,13 +149,14 @@ class Ensemble:
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(json.dumps({"members": len(self.members), "threshold": self.threshold}),)],
                               "info string").coalesce(1).write.mode("overwrite").text(path + "/info")
-        for i, m in enumerate(self.members):
-            m.save(spark, f"{path}/member_{i}")
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda at: at[1].save(spark, f"{path}/member_{at[0]}"), enumerate(self.members)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         info = json.loads(spark.read.text(path + "/info").first()[0])
-        return cls([ScoringModel.load(spark, f"{path}/member_{i}") for i in range(info["members"])], info["threshold"])
+        with ThreadPoolExecutor(8) as pool:
+            return cls(list(pool.map(lambda i: ScoringModel.load(spark, f"{path}/member_{i}"), range(info["members"]))), info["threshold"])
 
 
 def poisson_weight(cols: Sequence[str], seed: int, lam: float = 1.0) -> F.Column:

@@ -125,14 +125,17 @@ def _metric(s: DataFrame, label: str, metric: str) -> float | None:
     return metrics.roc_auc(s, label, "score")
 
 
-def _cv_scores(kind: str, train: DataFrame, numeric, categorical, label, key, weight=None, metric="roc_auc",
-               folds: int = 5, **params) -> list[float]:
-    """Per-fold scores of one candidate on the training part (folds from seeded key hashes)."""
+def _cv_scores(kinds: tuple[str, ...], train: DataFrame, numeric, categorical, label, key, weight=None, metric="roc_auc",
+               folds: int = 5) -> list[tuple[str, float, float]]:
+    """Mean and population std of the fold scores per kind of model (folds from seeded key hashes, vectors made once)."""
     vec = _fold_vectors(train, numeric, categorical, label, key, weight, folds, metric != "r2")
     try:
-        return [_metric(_fold_score(kind, vec, f, label, key, weight, **params), label, metric) for f in range(folds)]
+        scores = concurrently([lambda k=k, f=f: _metric(_fold_score(k, vec, f, label, key, weight), label, metric)
+                               for k in kinds for f in range(folds)])
     finally:
         vec.unpersist()
+    parts = [np.array(scores[i:i + folds], float) for i in range(0, len(scores), folds)]
+    return [(k, float(p.mean()), float(p.std())) for k, p in zip(kinds, parts)]
 
 
 def _record(spark, job, base_dir, rows, schema):
@@ -155,11 +158,7 @@ def interest_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regression of the interest rate on decision-time fields; CV R² per candidate recorded; model saved."""
     loans = _loan_split(spark, base_dir)
     train, test = loans.where(F.col("part") == "train"), loans.where(F.col("part") == "test")
-    log = []
-    for kind in ("linear_regression", "forest_regressor"):
-        sc = _cv_scores(kind, train, RATE_NUMERIC, RATE_TEXT, "int_rate", "loan_id", metric="r2")
-        mean = sum(sc) / len(sc)
-        log.append((kind, float(mean), float((sum((s - mean) ** 2 for s in sc) / len(sc)) ** 0.5)))
+    log = _cv_scores(("linear_regression", "forest_regressor"), train, RATE_NUMERIC, RATE_TEXT, "int_rate", "loan_id", metric="r2")
     best = max(log, key=lambda r: r[1])[0]
     _record(spark, "interest_rate_model/cv", base_dir, log, "model string, cv_r2_mean double, cv_r2_std double")
     model = train_scoring_model(best, train, RATE_NUMERIC, RATE_TEXT, "int_rate")
@@ -183,12 +182,8 @@ def acceptance_model(spark: SparkSession, base_dir: str) -> ScoringModel:
     """The saved acceptance model (trained on the 80 % part once per session and state of the folder)."""
     def train(path: str) -> None:
         rows = _with_weights(acceptance_model_rows(spark, base_dir).where(F.col("part") == "train"), "rejected")
-        log = []
-        for kind in ("logistic", "forest"):
-            sc = _cv_scores(kind, rows, ACCEPTANCE_NUMERIC, ACCEPTANCE_TEXT, "rejected", "row_id", weight="balanced_weight",
-                            metric="balanced_accuracy")
-            mean = sum(sc) / len(sc)
-            log.append((kind, float(mean), float((sum((s - mean) ** 2 for s in sc) / len(sc)) ** 0.5)))
+        log = _cv_scores(("logistic", "forest"), rows, ACCEPTANCE_NUMERIC, ACCEPTANCE_TEXT, "rejected", "row_id", weight="balanced_weight",
+                         metric="balanced_accuracy")
         _record(spark, "loan_acceptance_model/cv", base_dir, log,
                 "model string, cv_balanced_accuracy_mean double, cv_balanced_accuracy_std double")
         best = max(log, key=lambda r: r[1])[0]
