@@ -2,20 +2,20 @@
 
 Two documents are linked when their shingle sets have a Jaccard similarity of at
 least 0.75. Then they share a shingle among the first quarter of each set, in any
-order that is the same for all; here rare shingles come first. Documents with
-equal size and equal first shingles are joined as one group and taken apart
-again for the comparison.
-
-Groups of thousands of near copies would make millions of pairs. So documents
-are first compared with one other per shared shingle, the one with the fewest
-rare words of its own, and all remaining pairs
-are only drawn between documents that are not yet connected. That leaves out no
-link that could change a component.
+order that is the same for all; here rare shingles come first. Sets of equal
+size and equal first shingles are one group. Pairs are drawn and filtered between
+groups; only those that are left are taken apart into sets, and these compared.
+
+Copies by the thousand would make millions of pairs. So each group is first
+compared with one other per shared shingle, the one with the fewest rare words of
+its own, and all remaining pairs are only drawn between sets that are not yet
+connected. That leaves out no link that could change a component.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +36,8 @@ SLICES = 16
 #: Texts of about so many bytes are hashed together.
 STEP_BYTES = 4 << 20
 SEEN_SETS = 200_000
+#: A shingle that occurs so often, and far more often than the average counter says, is not checked for being shared.
+COMMON = 4096
 
 
 def steps(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -73,6 +75,11 @@ def frequency_classes(docs: DataFrame) -> bytes:
     return np.minimum(8 * np.log2(1 + total.ravel()), 255).astype(np.uint8).tobytes()
 
 
+def common_class(classes: bytes) -> int:
+    """The frequency class from which shingles are common."""
+    return math.ceil(8 * math.log2(max(COMMON, 4 * np.exp2(np.frombuffer(classes, np.uint8) / 8).mean())))
+
+
 def first_shingles(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Those of a set of which a linked set must have one: more than the quarter that it can be without."""
     ranked = (classes[(shingles >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
@@ -83,12 +90,12 @@ def first_shingles(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
 SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id binary, group_id long, first array<long>"
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, frequencies: bytes) -> DataFrame:
     """Per document the id of its shingle set and of its group.
 
     ``group_id`` and ``first`` are only given where a task meets a set for the first time.
     """
-    classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs))
+    classes = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, seen = np.frombuffer(classes.value, np.uint8), set()
@@ -132,25 +139,22 @@ def may_be_linked(a: Callable[[str], Column], b: Callable[[str], Column]) -> Col
     return (4 * F.least(a("size"), b("size")) >= 3 * F.greatest(a("size"), b("size"))) & (7 * most >= 3 * (a("size") + b("size")))
 
 
-def shared_shingles(signed: DataFrame) -> DataFrame:
-    """One row for each of a set's first shingles that another set has too.
+def shared_shingles(signed: DataFrame, groups: DataFrame, common: int) -> DataFrame:
+    """One row for each of a group's first shingles that another group has too.
 
-    Of these, ``rank`` come before it. ``reach`` is how many shingles the set can
-    have in common with any other. Sets of one group have all their first shingles
-    in common; for them there is a row with ``twins``, under the group's id.
+    Of these, ``rank`` come before it. ``reach`` is how many shingles a set of the
+    group can have in common with one of another. Shingles of class ``common`` and
+    above count as shared, so that no task has to gather all groups that have one.
     """
-    sets = signed.where("group_id is not null").groupBy("set_id").agg(F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size"))
-    sets = settle(sets, "shingle-sets")
     entries = signed.where("first is not null").select("group_id", F.posexplode("first").alias("place", "shingle"))
-    here = Window.partitionBy("shingle")
+    often = F.shiftrightunsigned("shingle", 56) >= common
+    here = Window.partitionBy("shingle", F.when(often, F.col("group_id")))
     shared = (entries.withColumn("low", F.min("group_id").over(here)).withColumn("high", F.max("group_id").over(here))
-              .where("low < high").select("shingle", "group_id", "place").distinct())
-    own = Window.partitionBy("group_id", "set_id")
-    shared = shared.join(sets, "group_id").select(
-        "shingle", "set_id", "size", (F.row_number().over(own.orderBy("place")) - 1).alias("rank"),
-        (rest(F.col("size")) + F.count("*").over(own)).alias("reach"), F.lit(False).alias("twins"))
-    groups = sets.groupBy("group_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("group_id")
-    return shared.union(groups.join(sets, "group_id").select("group_id", "set_id", "size", F.lit(0), "size", F.lit(True)))
+              .where(often | (F.col("low") < F.col("high"))).select("shingle", "group_id", "place").distinct())
+    own = Window.partitionBy("group_id")
+    return shared.join(groups, "group_id").select(
+        "shingle", "group_id", "size", (F.row_number().over(own.orderBy("place")) - 1).alias("rank"),
+        (rest(F.col("size")) + F.count("*").over(own)).alias("reach"))
 
 
 def linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -178,45 +182,73 @@ def linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     return settle(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary"), "set-links")
 
 
-def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the ``label`` of the component that each set is in so far."""
-    found = members.join(components(links), F.col("set_id") == F.col("node"), "left")
-    return found.select(*members.columns, F.coalesce("label", "set_id").alias("label"))
-
-
 def pairs_with_one(members: DataFrame) -> DataFrame:
-    """Each set with one of those that share a shingle: the one with the fewest shingles of its own."""
+    """Each group with one of those that share a shingle: the one with the fewest shingles of its own."""
     own = (F.col("size") - F.col("reach")).alias("own")
-    hub = F.min(F.struct(own, "set_id", "size", "rank", "reach")).over(Window.partitionBy("shingle"))
-    return members.withColumn("hub", hub).where((F.col("hub")["set_id"] != F.col("set_id")) & may_be_linked(F.col("hub").getField, F.col)).select(
-        F.col("hub")["set_id"].alias("set_a"), F.col("hub")["size"].alias("size_a"), F.col("set_id").alias("set_b"), F.col("size").alias("size_b"), "twins")
+    hubs = members.groupBy("shingle").agg(F.min(F.struct(own, "group_id", "size", "rank", "reach")).alias("hub"), F.count("*").alias("groups")).where("groups > 1")
+    hub = F.col("hub").getField
+    return members.join(hubs, "shingle").where((hub("group_id") != F.col("group_id")) & may_be_linked(hub, F.col)).select(
+        F.struct(hub("group_id").alias("group_id"), hub("size").alias("size")).alias("a"), F.struct("group_id", "size").alias("b"))
 
 
-def remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of sets that are not connected and may be linked.
+def remaining_pairs(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """All pairs of parts that are not connected and may be linked.
 
-    In each shingle's list the sets of its largest component are only paired with
-    the others. A set that needs k of its shared shingles to be in the other one
-    can be without all but k - 1 of them, so only those before the last k - 1 are looked up.
+    A part is what one component has of a group; ``parts`` lists them as ``group_id,
+    size, label``. In each shingle's list the parts of its largest component are only
+    paired with the others. A set that needs k of its shared shingles to be in the
+    other one can be without all but k - 1 of them, so only those before the last
+    k - 1 are looked up. Parts of one group share all first shingles and have one
+    list, under the group's id.
     """
-    parts = members.groupBy("shingle", "label").count()
-    lead = parts.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("lead"), F.count("*").alias("parts")).where("parts > 1")
-    split = settle(members.join(lead, "shingle").drop("parts"), "split-shingles")
-    a, b = split.where("label != lead").alias("a"), split.alias("b")
+    split = parts.groupBy("group_id").agg(F.count("*").alias("parts")).where("parts > 1").select("group_id")
+    lists = members.join(parts.select("group_id", "label"), "group_id").select("shingle", "group_id", "label", "size", "rank", "reach").union(
+        parts.join(split, "group_id").select("group_id", "group_id", "label", "size", F.lit(0), "size"))
+    sizes = lists.groupBy("shingle", "label").count()
+    lead = sizes.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("lead"), F.count("*").alias("labels")).where("labels > 1")
+    lists = settle(lists.join(lead, "shingle").drop("labels"), "split-shingles")
+    a, b = lists.where("label != lead").alias("a"), lists.alias("b")
     of_a, of_b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
-    apart = (of_a("label") != of_b("label")) & ((of_b("label") == of_b("lead")) | (of_a("set_id") < of_b("set_id")))
+    apart = (of_a("label") != of_b("label")) & ((of_b("label") == of_b("lead")) | (of_a("label") < of_b("label")))
     early = lambda of: of("rank") <= of("reach") - rest(of("size")) - needed(of_a("size"), of_b("size"))
     both = a.join(b, (of_a("shingle") == of_b("shingle")) & apart & may_be_linked(of_a, of_b) & early(of_a) & early(of_b))
-    return both.select(of_a("set_id").alias("set_a"), of_a("size").alias("size_a"), of_b("set_id").alias("set_b"), of_b("size").alias("size_b"), of_a("twins").alias("twins"))
+    part = lambda of: F.struct(*[of(c).alias(c) for c in ("group_id", "size", "label")])
+    return both.select(part(of_a).alias("a"), part(of_b).alias("b"))
 
 
 def likely(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The distinct pairs ``a, b`` that have enough of their first shingles in common. ``shared`` lists those of each set."""
-    pairs = pairs.groupBy(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).agg(
-        F.max("twins").alias("twins"), F.first(needed(F.col("size_a"), F.col("size_b"))).alias("needed"))
-    side = lambda name: shared.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-    return both.where(F.col("twins") | (F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed"))).select("a", "b")
+    """The distinct pairs ``a, b`` whose groups have enough first shingles in common. ``shared`` lists those of each group."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    side = lambda name: shared.select(F.col("group_id").alias(f"group_{name}"), F.col("shingles").alias(f"of_{name}"))
+    both = pairs.join(side("a"), F.col("a.group_id") == F.col("group_a"), "left").join(side("b"), F.col("b.group_id") == F.col("group_b"), "left")
+    enough = F.size(F.array_intersect("of_a", "of_b")) >= needed(F.col("a.size"), F.col("b.size"))
+    return both.where((F.col("a.group_id") == F.col("b.group_id")) | enough).select("a", "b")
+
+
+def expanded(pairs: DataFrame, sets: DataFrame, *key: str) -> DataFrame:
+    """Pairs of groups or parts as pairs of the ``sets`` that have their ``key``."""
+    for name in ("a", "b"):
+        side = sets.select(F.col("set_id").alias(f"set_{name}"), *[F.col(c).alias(f"{c}_{name}") for c in key])
+        pairs = pairs.select("*", *[F.col(name)[c].alias(f"{c}_{name}") for c in key]).join(side, [f"{c}_{name}" for c in key])
+    return pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
+
+
+def set_links(docs: DataFrame, signed: DataFrame, common: int) -> DataFrame:
+    """Pairs ``a, b`` of linked sets, enough to connect all that links connect."""
+    sets = settle(signed.where("group_id is not null").groupBy("set_id").agg(
+        F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size")), "shingle-sets")
+    groups = settle(sets.groupBy("group_id").agg(F.first("size").alias("size"), F.min("set_id").alias("lead")), "groups")
+    members = settle(shared_shingles(signed, groups.select("group_id", "size"), common), "shared-shingles")
+    shared = settle(members.groupBy("group_id").agg(F.collect_list("shingle").alias("shingles")), "shingles-by-group")
+
+    between = expanded(likely(pairs_with_one(members), shared), groups.select("group_id", F.col("lead").alias("set_id")), "group_id")
+    within = sets.join(groups.select("group_id", "lead"), "group_id").where("set_id != lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
+    links = linked(between.union(within), signed, docs)
+
+    labelled = sets.join(components(links), F.col("set_id") == F.col("node"), "left")
+    labelled = settle(labelled.select("group_id", "size", F.coalesce("label", "set_id").alias("label"), "set_id"), "labelled-sets")
+    pairs = likely(remaining_pairs(members, labelled.select("group_id", "size", "label").distinct()), shared)
+    return links.union(linked(expanded(pairs, labelled, "group_id", "label"), signed, docs))
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -225,12 +257,9 @@ def grouped(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id that links lead to. A null text or one
     without words has an empty set and is linked with nothing.
     """
-    signed = settle(signatures(docs), "signatures")
-    members = settle(shared_shingles(signed), "shared-shingles")
-    shared = settle(members.where("not twins").groupBy("set_id").agg(F.collect_list("shingle").alias("shingles")), "shingles-by-set")
-    links = linked(likely(pairs_with_one(members), shared), signed, docs)
-    links = links.union(linked(likely(remaining_pairs(labelled(members, links)), shared), signed, docs))
-    labels = settle(components(links), "set-components")
+    frequencies = frequency_classes(docs)
+    signed = settle(signatures(docs, frequencies), "signatures")
+    labels = settle(components(set_links(docs, signed, common_class(frequencies))), "set-components")
     rows = signed.select("doc_id", "text_hash", "n_shingles", "set_id")
     rows = rows.join(labels, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "set_id"))
     firsts = settle(rows.where("n_shingles > 0").groupBy(F.col("label").alias("of")).agg(F.min("doc_id").alias("component_id"), F.count("*").alias("docs"))

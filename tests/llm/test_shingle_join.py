@@ -80,3 +80,15 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(3, 3), (161, 162)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in (7, *range(20, 60))}, 3: 3, 161: 161, 162: 161}
+
+
+def test_sets_of_one_group_and_common_shingles(spark, tmp_path, monkeypatch):
+    """Sets that differ only in frequent words share their first shingles; of these groups some sets are linked and some are not."""
+    monkeypatch.setattr(shingle_join, "COMMON", 4)
+    tails = [sentence(500 + i, 9) for i in range(8)]
+    fillers = [(i, f"{tails[i % 8]} . {tails[i * 3 % 8]}") for i in range(60)]
+    heads = [sentence(900 + i, 16) for i in range(3)]
+    rows = [(100 + 50 * h + 7 * a + b, f"{head} | {tails[a]} | {tails[b]}") for h, head in enumerate(heads) for a in range(6) for b in range(a % 3, 7, 2)]
+    rows = fillers + rows
+    got = shingle_join.document_groups(spark, corpus(spark, tmp_path, rows)).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
