@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.llm import vector_search
 
@@ -36,3 +37,21 @@ def test_bounds_are_never_below_the_inner_product():
 def test_no_vectors(spark, tmp_path):
     spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert vector_search.nearest_vectors(spark, str(tmp_path)).count() == 0
+
+
+def test_most_blocks_of_clustered_vectors_never_meet(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.choice((-1.0, 1.0), (8, 32)).repeat(4, axis=1)[:, :32]
+    rows = [(i, i, (centres[i % 8] + rng.normal(0, 0.05, 32)).tolist()) for i in range(1600)]
+    vectors = spark.createDataFrame(rows, "id long, row long, vector array<double>")
+    held = vector_search.settle(vector_search.blocks(vectors, 50, 64), "held")
+    asked = vector_search.settle(vector_search.with_partner(vector_search.blocks(vectors.where("id % 5 = 0"), 10, 64), held), "asked")
+    first = vector_search.compared(vector_search.meetings(asked, held, F.col("c.block") == F.col("q.partner")), 5)
+    left = vector_search.remaining_meetings(vector_search.with_floor(asked, first, 5), held).count()
+    assert left < asked.count() * held.count() / 3
+    found = vector_search.search(vectors.where("id % 5 = 0"), vectors, k=5).collect()
+    whole = np.floor(64 * np.array([v for _, _, v in rows]))
+    for q in range(0, 1600, 5):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(1600), -scores)).tolist() if i != q][:5]
+        assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == q) == [(n + 1, i, scores[i]) for n, i in enumerate(order)]
