@@ -166,3 +166,15 @@ def test_multiclass_metrics_by_hand():
     two = {(g, h): (auc({g}, {h}, g) + auc({h}, {g}, h)) / 2 for g, h in ((0, 1), (0, 2), (1, 2))}
     size = counts.sum(axis=0)
     assert math.isclose(got["roc_auc_ovo_weighted"], np.average(list(two.values()), weights=[size[g] + size[h] for g, h in two]))
+
+
+def test_metrics_of_groups_equal_those_of_each_alone(spark):
+    rows = [(g, (i * 7 + g) % 3 % 2, (i * 37 % 11) / 10) for g in (1, 2) for i in range(40)] + [(3, 1, 0.4), (3, 1, 0.9)]
+    preds = spark.createDataFrame(rows, "g int, label int, probability double")
+    got = metrics.grouped_label_metrics(preds, ["g"])
+    for g in (1, 2, 3):
+        own = preds.where(f"g = {g}")
+        want = metrics.label_metric_values(metrics.confusion_counts(own)) | {"roc_auc": metrics.roc_auc(own)}
+        if g < 3:
+            want["average_precision"] = metrics.roc_pr_curves(own).first()["average_precision"]
+        assert {k: got[(g,)][k] for k in want} == pytest.approx(want)
