@@ -80,3 +80,18 @@ def test_bagging_uses_the_best_setting(spark, sf001):
     assert got.count() == test.count() == got.select("SK_ID_CURR").distinct().count()
     same = risk.bagging_ensemble(spark, sf001, members=3, base=(kind, setting))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, same.collect()))
+
+
+def test_settings_are_scored_in_one_job(spark, monkeypatch):
+    """Each fold of each setting has the area under the curve that it has on its own; one without both classes has none."""
+    rows = [(i, i % 3 % 2 if i % 5 else 0, float(i % 7), "a") for i in range(120)]
+    folds = tuning.Folds(spark.createDataFrame(rows, "id long, y int, x double, t string"), ["x"], ["t"], "y", "id", folds=3)
+    asked, grouped = [], tuning.metrics.grouped_roc_auc
+    monkeypatch.setattr(tuning.metrics, "grouped_roc_auc", lambda *a: asked.append(1) or grouped(*a))
+    settings = [{"numTrees": 2, "maxDepth": 2}, {"numTrees": 3, "maxDepth": 3}]
+    scores = folds.scores("forest", settings)
+    assert len(asked) == 1 and np.array(scores).shape == (2, 3)
+    model = tuning.fit_estimator("forest", folds.rows.where("fold != 1"), "y", "balanced_weight", seed=tuning.SEED, **settings[1])
+    scored = model.transform(folds.rows.where("fold = 1")).select("y", tuning.score_column("forest").alias("score"))
+    assert scores[1][1] == pytest.approx(tuning.metrics.roc_auc(scored, "y", "score"))
+    folds.close()
