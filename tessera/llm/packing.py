@@ -31,8 +31,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: A piece costs its length times (1 + length / this).
 ATTENTION_SPAN = 2048
-#: Texts of about so many bytes are encoded together.
-STEP_BYTES = 6 << 20
+#: Texts of about so many bytes are encoded together, and so many new words: the tokenizer's answer takes hundreds of bytes for each.
+STEP_BYTES, STEP_WORDS = 2 << 20, 16_384
 #: A group holds about so many tokens and pieces, at most.
 GROUP_TOKENS, GROUP_PIECES = 4_000_000, 20_000
 
@@ -76,7 +76,8 @@ class WordEncoder:
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         at = np.fromiter(map(self.place.get, words, itertools.repeat(-1)), np.int64, len(words))
         if len(new := np.flatnonzero(at < 0)):
-            self.learn([words[i] for i in new.tolist()])
+            for low in range(0, len(new), STEP_WORDS):
+                self.learn([words[i] for i in new[low:low + STEP_WORDS].tolist()])
             at[new] = np.arange(len(self.place) - len(new), len(self.place))
         at = at[coded.indices.to_numpy()]
         ends, ids = np.frombuffer(self.ends, np.int64), np.frombuffer(self.ids, np.uint32) if self.ids else np.empty(0, np.uint32)

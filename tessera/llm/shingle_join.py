@@ -33,8 +33,8 @@ from tessera.llm.tables import read_table, settle
 #: together, which can make the join slower but never changes its result.
 COUNTERS = 1 << 20
 SLICES = 16
-#: Texts of about so many bytes are hashed together.
-STEP_BYTES = 4 << 20
+#: Texts of about so many bytes are hashed together, which takes some fifty times as much memory.
+STEP_BYTES = 1 << 20
 SEEN_SETS = 200_000
 #: A shingle that occurs so often, and far more often than the average counter says, is not checked for being shared.
 COMMON = 4096

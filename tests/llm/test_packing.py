@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tessera.llm import packing
@@ -41,3 +42,14 @@ def test_placing_takes_the_cheapest_sequence_with_room():
 
 def test_no_documents(spark):
     assert packing.packed(documents(spark, []), packing.default_tokenizer()).count() == 0
+
+
+def test_new_words_are_encoded_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(packing, "STEP_WORDS", 50)
+    encoder, sizes = packing.WordEncoder(packing.default_tokenizer()), []
+    learn = encoder.learn
+    encoder.learn = lambda words: sizes.append(len(words)) or learn(words)
+    texts = [" ".join(f"w{i * k}x" for i in range(90)) for k in (1, 7)]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert max(sizes) <= 50 < sum(sizes)
+    assert ids.tolist() == [i for t in texts for i in ids_of(t)[:-1]] and counts.tolist() == [len(ids_of(t)) - 1 for t in texts]

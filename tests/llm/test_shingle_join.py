@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm import shingle_join
 from tessera.llm.components import components
@@ -92,3 +93,10 @@ def test_sets_of_one_group_and_common_shingles(spark, tmp_path, monkeypatch):
     rows = fillers + rows
     got = shingle_join.document_groups(spark, corpus(spark, tmp_path, rows)).collect()
     assert sorted(map(tuple, got)) == brute_force(rows)
+
+
+def test_texts_are_hashed_about_a_megabyte_at_a_time():
+    texts = [b"some words " * 2000] * 300
+    parts = [part for _, part in shingle_join.steps(pa.array(texts))]
+    assert [t for part in parts for t in part] == texts
+    assert max(sum(map(len, part)) for part in parts) < 1.1 * 2**20
