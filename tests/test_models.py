@@ -228,3 +228,21 @@ def test_nearest_impute_matches_brute_force(spark):
             total += 1
             exact += math.isclose(got[r[0]][name], want, rel_tol=1e-9)
     assert exact >= 0.95 * total
+
+
+def test_small_tables_are_fitted_in_few_partitions(spark):
+    rows = spark.range(500).repartition(40).selectExpr("id", "array(double(id)) AS features")
+    kept = M.persist_for_fits(rows, 100)
+    assert kept.rdd.getNumPartitions() == 1 and kept.agg({"id": "sum"}).first()[0] == 499 * 250
+    kept.unpersist()
+
+
+def test_shapley_values_add_up_without_sorting_steps(spark, sf001):
+    """Those of an applicant sum to its probability less the mean one of the background, so they differ between applicants as these do."""
+    values = explain.sampled_shapley(spark, sf001, orderings=2, background=3)
+    assert "Window" not in values._jdf.queryExecution().optimizedPlan().toString()
+    sums = {r[0]: r[1] for r in values.groupBy("SK_ID_CURR").sum("shapley_value").collect()}
+    test = modelling.applicant_model_rows(spark, sf001).where("part = 'test'")
+    scores = {r["SK_ID_CURR"]: r["score"] for r in explain.fitted_applicant_model(spark, sf001, "forest").score(test, ["SK_ID_CURR"]).collect()}
+    gaps = [scores[k] - sums[k] for k in scores]
+    assert len(sums) == len(scores) and max(gaps) - min(gaps) < 1e-9 and 0 < gaps[0] < 1
