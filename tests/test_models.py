@@ -235,6 +235,9 @@ def test_small_tables_are_fitted_in_few_partitions(spark):
     kept = M.persist_for_fits(rows, 100)
     assert kept.rdd.getNumPartitions() == 1 and kept.agg({"id": "sum"}).first()[0] == 499 * 250
     kept.unpersist()
+    spread = M.persist_for_fits(rows.coalesce(1), 4000)  # one small file, but much work
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 500
+    spread.unpersist()
 
 
 def test_shapley_values_add_up_without_sorting_steps(spark, sf001):
