@@ -123,6 +123,14 @@ def test_nearest_impute_reaches_donors_of_far_rows(spark):
     assert {r.v for r in few.collect()} == {50.0}
 
 
+def test_dense_rows_fall_into_small_cells(spark):
+    """One far row must not widen the cells of all others, and rows of a cell have the same columns."""
+    rows = spark.range(8000).selectExpr("IF(id = 0, 1e9, id % 97) AS a", "IF(id % 4 = 0, NULL, double(id % 89)) AS b")
+    cells = NB.in_cells(rows, ["a", "b"]).groupBy("cell").agg(F.count("*"), F.count("b")).collect()
+    assert sum(c[1] for c in cells) == 8000 and all(c[2] in (0, c[1]) for c in cells)
+    assert max(c[1] for c in cells) <= 1.2 * NB.CELL_ROWS
+
+
 def test_linear_classifiers_score_each_test_row_once(spark, sf001):
     out = modelling.linear_classifiers(spark, sf001)
     parts = modelling.applicant_model_rows(spark, sf001)
