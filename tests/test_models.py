@@ -123,6 +123,14 @@ def test_nearest_impute_reaches_donors_of_far_rows(spark):
     assert {r.v for r in few.collect()} == {50.0}
 
 
+def test_knn_compares_with_few_of_many_equal_rows(spark, monkeypatch):
+    dealt, deal = [], NB.in_cells
+    monkeypatch.setattr(NB, "in_cells", lambda train, cols: dealt.append(train.count()) or deal(train, cols))
+    t = spark.range(6000).selectExpr("id AS tid", "double(id % 2) AS y", "-id AS tie", "double(id % 3) AS a", "0.5 AS b")
+    got = NB.knn_neighbours(spark.range(2).selectExpr("id AS qid", "double(id) AS a", "1 AS b"), t, ["a", "b"], 4).collect()
+    assert dealt == [12] and {(r.qid, r.tid) for r in got} == {(q, 5997 + q - 3 * i) for q in range(2) for i in range(4)}
+
+
 def test_dense_rows_fall_into_small_cells(spark):
     """One far row must not widen the cells of all others, and rows of a cell have the same columns."""
     rows = spark.range(8000).selectExpr("IF(id = 0, 1e9, id % 97) AS a", "IF(id % 4 = 0, NULL, double(id % 89)) AS b")
