@@ -95,3 +95,17 @@ def test_settings_are_scored_in_one_job(spark, monkeypatch):
     scored = model.transform(folds.rows.where("fold = 1")).select("y", tuning.score_column("forest").alias("score"))
     assert scores[1][1] == pytest.approx(tuning.metrics.roc_auc(scored, "y", "score"))
     folds.close()
+
+
+def test_halving_rounds_read_only_their_sample(spark, sf001, monkeypatch):
+    """The fits of a round get a stored table with the round's rows, not a filter over all rows."""
+    seen = []
+
+    def scores(self, kind, settings, rows=None):
+        seen.append((rows.storageLevel.useMemory, rows.count()))
+        return [[0.5] * self.folds for _ in settings]
+
+    monkeypatch.setattr(tuning.Folds, "scores", scores)
+    result = tuning.successive_halving_search(spark, sf001, min_rows=20).collect()
+    assert all(stored for stored, _ in seen)
+    assert {n for _, n in seen} == {r.rows for r in result}
