@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import metrics
 from tessera.operators import models as M
 from tessera.operators import neighbours as NB
 from tessera.plans import credit, explain, modelling, selection
@@ -265,3 +266,20 @@ def test_shapley_values_add_up_without_sorting_steps(spark, sf001):
     scores = {r["SK_ID_CURR"]: r["score"] for r in explain.fitted_applicant_model(spark, sf001, "forest").score(test, ["SK_ID_CURR"]).collect()}
     gaps = [scores[k] - sums[k] for k in scores]
     assert len(sums) == len(scores) and max(gaps) - min(gaps) < 1e-9 and 0 < gaps[0] < 1
+
+
+def test_forests_remember_the_nodes_of_rows(spark):
+    for make in (M.CLASSIFIERS["forest"], M.REGRESSORS["forest_regressor"]):
+        assert make(1).getCacheNodeIds()
+
+
+def test_few_fits_at_once_on_many_partitions(spark):
+    assert M.fits_at_once(spark.range(8).coalesce(1)) == 8
+    assert M.fits_at_once(spark.range(0, 8, 1, spark.sparkContext.defaultParallelism)) == 2
+
+
+def test_r_squared_equals_the_full_report(spark):
+    preds = spark.createDataFrame([(1.0, 1.5), (2.0, 1.5), (4.0, 3.0), (7.0, 8.0)], "actual double, prediction double")
+    report = {r["metric"]: r["value"] for r in metrics.regression_metrics(preds).collect()}
+    assert metrics.r_squared(preds) == pytest.approx(report["r2"])
+    assert metrics.r_squared(preds.where("actual = 1")) is None
