@@ -178,3 +178,18 @@ def test_metrics_of_groups_equal_those_of_each_alone(spark):
         if g < 3:
             want["average_precision"] = metrics.roc_pr_curves(own).first()["average_precision"]
         assert {k: got[(g,)][k] for k in want} == pytest.approx(want)
+
+
+def test_area_of_groups_computes_each_prediction_once(spark):
+    rows = spark.range(400).selectExpr("id % 3 AS g", "CASE WHEN id % 3 = 2 THEN 1 ELSE CAST(id * 7 % 5 < 2 AS INT) END AS label", "id * 37 % 101 / 100 AS x")
+    done = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def predict(x):
+        done.add(1)
+        return float(x)
+
+    got = {r["g"]: r["roc_auc"] for r in metrics.grouped_roc_auc(rows.select("g", "label", predict("x").alias("probability")), ["g"]).collect()}
+    assert done.value == 400
+    preds = rows.withColumn("probability", F.col("x").cast("double"))
+    assert got == {g: pytest.approx(metrics.roc_auc(preds.where(F.col("g") == g))) for g in (0, 1)} | {2: None}

@@ -283,3 +283,23 @@ def test_r_squared_equals_the_full_report(spark):
     report = {r["metric"]: r["value"] for r in metrics.regression_metrics(preds).collect()}
     assert metrics.r_squared(preds) == pytest.approx(report["r2"])
     assert metrics.r_squared(preds.where("actual = 1")) is None
+
+
+def test_permutation_moves_rows_once_for_all_features(spark, monkeypatch):
+    class OneInput:
+        def score(self, rows, keep):
+            return rows.select(*keep, F.col("EXT_SOURCE_2").alias("score"))
+
+    columns = {f: (F.hash("SK_ID_CURR", F.lit(f)) % 50).cast("double") for f in explain.PREDICT_NUMERIC}
+    rows = spark.range(60).withColumnRenamed("id", "SK_ID_CURR").withColumns(columns | {"EXT_SOURCE_2": F.col("SK_ID_CURR") / 60, "part": F.lit("test")})
+    rows = rows.withColumn("TARGET", (F.col("SK_ID_CURR") >= 30).cast("int"))
+    monkeypatch.setattr(explain, "trained_model", lambda *a: OneInput())
+    monkeypatch.setattr(explain, "cohort_parts", lambda *a: rows)
+    ranked, ranks = [], explain.sampling.hash_ranks
+    monkeypatch.setattr(explain.sampling, "hash_ranks", lambda df, *a, **k: ranked.append(df.count()) or ranks(df, *a, **k))
+    got = {r["feature"]: r for r in explain.permutation_importance(spark, "", n_iter=3).collect()}
+    assert sum(ranked) <= 4 * 60
+    assert got.keys() == set(explain.PREDICT_NUMERIC)
+    used = got.pop("EXT_SOURCE_2")
+    assert used["base_score"] == 1 and used["importance_mean"] > 0.2 and used["importance_std"] > 0
+    assert all(r["importance_mean"] == 0 and r["importance_std"] == 0 for r in got.values())
